@@ -66,7 +66,9 @@ def load_hub(stage: DataFrame, hk: str, business_keys: Sequence[str], existing:
     key) whose hash key is not stored yet.  Several raw spellings of one new
     hash in the batch all enter."""
     cols = [hk, *business_keys]
-    delta = stage.groupBy(*cols).agg(F.min(LOAD_TIME).alias(LOAD_TIME), F.max(RECORD_SOURCE).alias(RECORD_SOURCE))
+    # The record source is one label per stage, so it is a grouping key rather
+    # than a string aggregate (which would force a sort-based aggregation).
+    delta = stage.groupBy(*cols, RECORD_SOURCE).agg(F.min(LOAD_TIME).alias(LOAD_TIME))
     if existing is not None:
         delta = delta.join(existing.select(hk), hk, "left_anti")
     return delta.select(*cols, LOAD_TIME, RECORD_SOURCE)
@@ -122,7 +124,7 @@ def hub_history(stage: DataFrame, hk: str, business_keys: Sequence[str]) -> Data
     batches shrinks to one row per spelling before the window shuffle.
     """
     cols = [hk, *business_keys]
-    firsts = stage.groupBy(*cols).agg(F.min(LOAD_TIME).alias(LOAD_TIME), F.max(RECORD_SOURCE).alias(RECORD_SOURCE))
+    firsts = stage.groupBy(*cols, RECORD_SOURCE).agg(F.min(LOAD_TIME).alias(LOAD_TIME))
     w = Window.partitionBy(hk)
     return (
         firsts.withColumn("_first", F.min(LOAD_TIME).over(w))
@@ -179,9 +181,11 @@ def satellite_history(stage: DataFrame, hk: str, hd: str, payload: Sequence[str]
     """
     t = LOAD_TIME
     out_cols = [hk, hd, *payload]
-    counted = stage.groupBy(*out_cols, t).agg(F.count(F.lit(1)).alias("_n"), F.max(RECORD_SOURCE).alias(RECORD_SOURCE))
+    counted = stage.groupBy(*out_cols, t, RECORD_SOURCE).agg(F.count(F.lit(1)).alias("_n"))
 
-    distinct_hd = stage.select(hk, t, hd).distinct()
+    # Derived from the collapsed rows, so the raw rows are hashed and
+    # shuffled once.
+    distinct_hd = counted.select(hk, t, hd).distinct()
     by_batch = Window.partitionBy(hk, t).orderBy(F.col(hd).desc())
     top2 = (
         distinct_hd.withColumn("_r", F.row_number().over(by_batch))

@@ -10,10 +10,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "vaultline") -> SparkSession:
-    """A local session with adaptive execution on, UTC time and no web UI."""
+def local_session(
+    cores: int | str = "*",
+    shuffle_partitions: int = 8,
+    app: str = "vaultline",
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
+    """A local session with adaptive execution on, UTC time and no web UI.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the folder jobs store
+    tables and checkpoints in.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir is not None:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -24,6 +36,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # One machine: list partition folders directly instead of starting a
+        # listing job for tables with many batch partitions.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
         .getOrCreate()
     )
 
@@ -33,23 +48,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be set (shared storage every executor can reach).
     Only in local mode, where one machine is the whole cluster, is a fresh
-    temporary folder taken and registered when the setting is missing.
+    temporary folder taken as the checkpoint folder when none is set.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(conf_dir)
-        return conf_dir
-    jdir = spark.sparkContext.getCheckpointDir()
-    if jdir:
-        return jdir
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+        sc.setCheckpointDir(conf_dir)
+        return sc.getCheckpointDir() or conf_dir
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running warehouse jobs")
-    path = tempfile.mkdtemp(prefix="vaultline-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="vaultline-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
