@@ -249,13 +249,13 @@ class VaultRuns:
         return max(times) if times else None
 
     # backfill ---------------------------------------------------------------------
-    def backfill(self, before: dt.date | None = None) -> DataFrame:
-        """Load every extract (or those before ``before``) from empty and
-        return per-extract audit counts: table_name, load_datetime,
-        rows_staged, rows_inserted."""
+    def backfill(self, before: dt.date | None = None, tables=RAW_VAULT_TABLES, snapshot: bool = True) -> DataFrame:
+        """Load every extract (or those before ``before``) from empty into the
+        raw vault ``tables`` (and the snapshot) and return per-extract audit
+        counts: table_name, load_datetime, rows_staged, rows_inserted."""
         wh = Warehouse(self._raw_until(before), spark=self.spark)
         audits = []
-        for table in RAW_VAULT_TABLES:
+        for table in tables:
             stage_name = LOADERS[table][0]
             inserted = self.store.write_batches(wh.table(table), RAW_VAULT, table)
             staged = wh.table(stage_name).groupBy(LOAD_TIME).agg(F.count(F.lit(1)).alias("rows_staged"))
@@ -267,15 +267,19 @@ class VaultRuns:
                     F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows_inserted"),
                 )
             )
+        if snapshot:
+            self._backfill_snapshot(wh)
+        out = audits[0]
+        for a in audits[1:]:
+            out = out.unionByName(a)
+        return out
+
+    def _backfill_snapshot(self, wh: Warehouse) -> None:
         snap = wh.snapshot_customers
         self.store.write_batches(snap.filter(F.col("valid_to").isNotNull()), SNAPSHOTS, SNAPSHOT_CLOSED, "valid_to")
         last = wh.raw[landing.CUSTOMERS].agg(F.max("extract_date").cast("timestamp_ntz").alias("_batch"))
         open_now = snap.filter(F.col("valid_to").isNull()).crossJoin(F.broadcast(last))
         self.store.write_batches(open_now, SNAPSHOTS, SNAPSHOT_OPEN, "_batch")
-        out = audits[0]
-        for a in audits[1:]:
-            out = out.unionByName(a)
-        return out
 
     # one batch ----------------------------------------------------------------------
     def apply_batch(self, extract_date: dt.date, load_time: dt.datetime | None = None) -> BatchResult:
@@ -293,27 +297,33 @@ class VaultRuns:
         resumed = started or (newest is not None and newest == load_time)
         write_text(self.spark, self._marker(load_time, "started"), json.dumps({"load_time": str(load_time)}))
 
-        batch_raw = self._raw_on(extract_date)
-        stamp = F.lit(load_time).cast("timestamp_ntz")
-        staged = {
-            name: STAGERS[name](batch_raw[src]).withColumn(LOAD_TIME, stamp) for name, src in STAGE_SOURCE.items()
-        }
+        staged = self.staged_batch(extract_date, load_time)
         inserted: dict[str, int] = {}
         for table in RAW_VAULT_TABLES:
-            stage_name, kind, spec = LOADERS[table]
-            existing = self.store.read_history(RAW_VAULT, table, self.schemas[table], before=load_time)
-            if kind == "hub":
-                delta = load_hub(staged[stage_name], spec[0], spec[1], existing)
-            elif kind == "link":
-                delta = load_link(staged[stage_name], spec[0], spec[1], existing)
-            else:
-                delta = load_satellite(staged[stage_name], spec[0], spec[1], spec[2], existing)
+            delta = self.batch_delta(table, staged, load_time)
             inserted[table] = self.store.write_batch(delta, RAW_VAULT, table, load_time)
 
-        inserted["snapshot_customers"] = self._advance_snapshot(batch_raw[landing.CUSTOMERS], load_time)
+        inserted["snapshot_customers"] = self._advance_snapshot(self._raw_on(extract_date)[landing.CUSTOMERS], load_time)
         write_text(self.spark, self._marker(load_time, "done"), json.dumps({"load_time": str(load_time), "resumed_from_partial": started and not done}))
         return BatchResult(load_time, inserted, resumed)
 
+    def staged_batch(self, extract_date: dt.date, load_time: dt.datetime) -> dict[str, DataFrame]:
+        """The four staged tables of one extract, stamped with ``load_time``."""
+        batch_raw = self._raw_on(extract_date)
+        stamp = F.lit(load_time).cast("timestamp_ntz")
+        return {name: STAGERS[name](batch_raw[src]).withColumn(LOAD_TIME, stamp) for name, src in STAGE_SOURCE.items()}
+
+    def batch_delta(self, table: str, staged: dict[str, DataFrame], load_time: dt.datetime) -> DataFrame:
+        """Rows one batch adds to a raw vault table, computed from the stored
+        batches older than ``load_time`` only (so it is the same on a rerun)."""
+        stage_name, kind, spec = LOADERS[table]
+        existing = self.store.read_history(RAW_VAULT, table, self.schemas[table], before=load_time)
+        if kind == "hub":
+            return load_hub(staged[stage_name], spec[0], spec[1], existing)
+        if kind == "link":
+            return load_link(staged[stage_name], spec[0], spec[1], existing)
+        return load_satellite(staged[stage_name], spec[0], spec[1], spec[2], existing)
+
     def _advance_snapshot(self, raw_customers: DataFrame, load_time: dt.datetime) -> int:
         src = raw_customers.withColumn("_t", F.lit(load_time).cast("timestamp_ntz"))
         previous = self._open_versions(load_time)

@@ -7,6 +7,7 @@ columns do not fit fails instead of being silently re-typed.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,3 +129,99 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
+
+
+# Descriptions stored with the landed tables.
+LANDING_DOCS: dict[str, str] = {
+    CUSTOMERS: "Customer master records as extracted nightly; a history of states, uncleaned.",
+    PRODUCTS: "Product catalogue as extracted nightly; a history of states, uncleaned.",
+    ORDERS: "Order headers, one row per state change, as extracted nightly; uncleaned.",
+    ORDER_LINES: "Order lines, sent once with their order's first extract; uncleaned.",
+}
+LANDING_COLUMN_DOCS: dict[str, str] = {
+    "extract_date": "The nightly extract (batch) the row arrived in.",
+    "customer_id": "Customer business key as sent by the source.",
+    "order_id": "Order business key as sent by the source.",
+    "product_id": "Product business key as sent by the source.",
+    "total": "Order total as the shop recorded it; need not equal its lines.",
+    "unit_price": "Price per unit, decimal(18,2).",
+}
+
+
+def land_extracts(df: DataFrame, path: str, replace_existing: bool) -> list[tuple]:
+    """Store landing rows unchanged, one partition per ``extract_date``.
+
+    An extract landed again replaces its stored partition (dynamic partition
+    overwrite), so re-deliveries never duplicate rows.  Returns
+    ``(extract_date, rows_landed)`` pairs counted from the rows written (the
+    rows are persisted once for the write and the count).
+    """
+    from pyspark import StorageLevel
+    from pyspark.sql import functions as F
+
+    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Range-partitioned by extract, then by the first column, so a large
+        # extract is split over several tasks.
+        writer = rows.repartitionByRange(F.col("extract_date"), F.col(df.columns[0])).write.mode("overwrite")
+        if replace_existing:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("extract_date").parquet(path)
+        counts = rows.groupBy("extract_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    finally:
+        rows.unpersist()
+    return [(r[0], int(r[1])) for r in counts]
+
+
+def read_landed(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A landed table read back with its declared schema."""
+    return spark.read.schema(SCHEMAS[table]).option("basePath", path).parquet(path).select(
+        *[f.name for f in SCHEMAS[table].fields]
+    )
+
+
+def _schema_file(path: str) -> str:
+    return f"{path}/_schema.json"
+
+
+def stored_schema(spark: SparkSession, path: str, table: str) -> T.StructType:
+    """The recorded schema of a landed table (the declared one until widened)."""
+    from vaultline.plans.storage import read_text
+
+    text = read_text(spark, _schema_file(path))
+    return SCHEMAS[table] if text is None else T.StructType.fromJson(json.loads(text))
+
+
+def widen_schema(current: T.StructType, incoming: T.StructType) -> T.StructType:
+    """``current`` followed by the columns of ``incoming`` it lacks, in their
+    order.  A column already present must keep its type."""
+    known = {f.name: f for f in current.fields}
+    extra = []
+    for f in incoming.fields:
+        if f.name in known:
+            if known[f.name].dataType != f.dataType:
+                raise TypeError(f"column {f.name} changes type from {known[f.name].dataType} to {f.dataType}")
+        else:
+            extra.append(T.StructField(f.name, f.dataType, True))
+    return T.StructType([*current.fields, *extra])
+
+
+def append_extracts(spark: SparkSession, df: DataFrame, path: str, table: str) -> T.StructType:
+    """Land extracts that may bring new columns.
+
+    The stored schema is widened first (recorded beside the files), then the
+    rows are landed; files written before carry no such column and read back
+    NULL in it, because readers use the recorded schema.
+    """
+    from vaultline.plans.storage import path_exists, write_text
+
+    widened = widen_schema(stored_schema(spark, path, table), df.schema)
+    write_text(spark, _schema_file(path), widened.json())
+    land_extracts(df, path, replace_existing=path_exists(spark, path))
+    return widened
+
+
+def read_widened(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A landed table read with its recorded (possibly widened) schema."""
+    schema = stored_schema(spark, path, table)
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*[f.name for f in schema.fields])
