@@ -115,10 +115,13 @@ def check_not_late(batch_time, stored_max) -> None:
 # ---------------------------------------------------------------------------
 
 
-def hub_history(stage: DataFrame, hk: str, business_keys: Sequence[str]) -> DataFrame:
+def hub_history(
+    stage: DataFrame, hk: str, business_keys: Sequence[str], existing: DataFrame | None = None
+) -> DataFrame:
     """Every row a hub holds after applying all batches of ``stage`` in load
     time order: per hash key, each raw spelling present in the earliest batch
-    holding that hash, stamped with that batch's load time.
+    holding that hash, stamped with that batch's load time.  With ``existing``
+    (the stored hub), only the rows the batches add to it.
 
     The first aggregate runs map-side, so a key repeated across many rows and
     batches shrinks to one row per spelling before the window shuffle.
@@ -126,19 +129,27 @@ def hub_history(stage: DataFrame, hk: str, business_keys: Sequence[str]) -> Data
     cols = [hk, *business_keys]
     firsts = stage.groupBy(*cols, RECORD_SOURCE).agg(F.min(LOAD_TIME).alias(LOAD_TIME))
     w = Window.partitionBy(hk)
-    return (
+    out = (
         firsts.withColumn("_first", F.min(LOAD_TIME).over(w))
         .filter(F.col(LOAD_TIME) == F.col("_first"))
         .select(*cols, LOAD_TIME, RECORD_SOURCE)
     )
+    if existing is not None:
+        out = out.join(existing.select(hk), hk, "left_anti")
+    return out
 
 
-def link_history(stage: DataFrame, link_hk: str, hub_hks: Sequence[str]) -> DataFrame:
+def link_history(
+    stage: DataFrame, link_hk: str, hub_hks: Sequence[str], existing: DataFrame | None = None
+) -> DataFrame:
     """Every row a link holds after all batches: each link hash with its hub
     hashes and the load time of the earliest batch holding it."""
-    return hub_history(stage, link_hk, hub_hks)
+    return hub_history(stage, link_hk, hub_hks, existing)
 
 
+# Load time given to stored state when batches are applied on top of it.
+_PRIOR_TIME = "0001-01-01 00:00:00"
+
 # Spark SQL fold over one run of batches of a key.  Each element holds the
 # batch's greatest (m1) and second-greatest (m2) distinct change hash; the
 # accumulator carries the change hash of the key's latest stored row.  A batch
@@ -158,10 +169,16 @@ aggregate(
 """
 
 
-def satellite_history(stage: DataFrame, hk: str, hd: str, payload: Sequence[str]) -> DataFrame:
+def satellite_history(
+    stage: DataFrame, hk: str, hd: str, payload: Sequence[str], prior: DataFrame | None = None
+) -> DataFrame:
     """Every row a satellite holds after applying all batches of ``stage`` one
     at a time in load time order, as :func:`load_satellite` defines.
 
+    ``prior`` optionally gives the stored state the batches are applied to, as
+    (hk, _latest_hd) rows from :func:`latest_change_hash`; the result is then
+    only the rows the batches add to it.
+
     How it works without a loop over batches:
 
     1. Identical rows collapse to one row with a count (map-side partial
@@ -197,6 +214,17 @@ def satellite_history(stage: DataFrame, hk: str, hd: str, payload: Sequence[str]
         )
     )
 
+    if prior is not None:
+        # The stored state enters as one earlier pseudo-batch per key holding
+        # only its latest hash; it is never joined back to output rows.
+        top2 = top2.unionByName(
+            prior.select(
+                hk,
+                F.lit(_PRIOR_TIME).cast("timestamp_ntz").alias(t),
+                F.col("_latest_hd").alias("m1"),
+                F.lit(None).cast("string").alias("m2"),
+            )
+        )
     by_key = Window.partitionBy(hk).orderBy(t)
     flagged = (
         top2.withColumn("_p1", F.lag("m1").over(by_key))
