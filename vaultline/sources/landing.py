@@ -74,13 +74,29 @@ def landing_path(landing_dir: str, table: str) -> str:
     return os.path.join(landing_dir, f"{table}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Redistribute rows when a scan yields fewer partitions than there are
+    cores to use.
+
+    A landing file with one large row group is read by one task, which would
+    then also do all the per-row hashing.  Rows are hash-partitioned on all
+    their columns, which is deterministic under task retries and spreads a
+    hot key's distinct rows.  Scans that are already wide enough (the normal
+    case on a cluster, with many files) are left alone.
+    """
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions, *[df[c] for c in df.columns])
+
+
 def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """Scan one landing table with its declared schema.
 
     Parquet keeps column types, so the declared schema is applied as a read
     schema: a file whose types differ fails at scan time.
     """
-    return spark.read.schema(SCHEMAS[table]).parquet(landing_path(landing_dir, table))
+    df = spark.read.schema(SCHEMAS[table]).parquet(landing_path(landing_dir, table))
+    return spread(df, spark.sparkContext.defaultParallelism)
 
 
 def read_all_landing(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
