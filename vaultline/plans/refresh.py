@@ -20,9 +20,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,6 +66,9 @@ BUSINESS_VAULT = "business_vault"
 MARTS = "marts"
 QUALITY = "quality"
 
+# Independent table writes submitted to the cluster at the same time.
+PARALLEL_WRITES = 4
+
 SNAPSHOT_CLOSED = "snapshot_customers_closed"
 SNAPSHOT_OPEN = "snapshot_customers_open"
 
@@ -252,29 +258,49 @@ class VaultRuns:
     def backfill(self, before: dt.date | None = None, tables=RAW_VAULT_TABLES, snapshot: bool = True) -> DataFrame:
         """Load every extract (or those before ``before``) from empty into the
         raw vault ``tables`` (and the snapshot) and return per-extract audit
-        counts: table_name, load_datetime, rows_staged, rows_inserted."""
+        counts: table_name, load_datetime, rows_staged, rows_inserted.
+
+        The staged tables are computed once and kept (memory, spilling to
+        disk) for the duration of the backfill; the raw vault tables are
+        independent of each other, so their writes run as concurrent Spark
+        jobs and share the cluster.
+        """
         wh = Warehouse(self._raw_until(before), spark=self.spark)
-        audits = []
-        for table in tables:
+        staged = {name: wh.table(name).persist(StorageLevel.MEMORY_AND_DISK) for name in STAGE_SOURCE}
+        for name, df in staged.items():
+            setattr(wh, name, df)
+
+        def load(table: str) -> DataFrame:
             stage_name = LOADERS[table][0]
             inserted = self.store.write_batches(wh.table(table), RAW_VAULT, table)
-            staged = wh.table(stage_name).groupBy(LOAD_TIME).agg(F.count(F.lit(1)).alias("rows_staged"))
-            audits.append(
-                staged.join(inserted, LOAD_TIME, "left").select(
-                    F.lit(table).alias("table_name"),
-                    LOAD_TIME,
-                    F.col("rows_staged").cast("bigint"),
-                    F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows_inserted"),
-                )
+            staged_counts = staged[stage_name].groupBy(LOAD_TIME).agg(F.count(F.lit(1)).alias("rows_staged"))
+            return staged_counts.join(inserted, LOAD_TIME, "left").select(
+                F.lit(table).alias("table_name"),
+                LOAD_TIME,
+                F.col("rows_staged").cast("bigint"),
+                F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows_inserted"),
             )
-        if snapshot:
-            self._backfill_snapshot(wh)
-        out = audits[0]
-        for a in audits[1:]:
-            out = out.unionByName(a)
-        return out
+
+        try:
+            with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+                futures = [pool.submit(load, t) for t in tables]
+                if snapshot:
+                    futures.append(pool.submit(self._backfill_snapshot, wh))
+                results = [f.result() for f in futures]
+            audits = [r for r in results if r is not None]
+            # The audit rows are small (tables x extracts): materialise them
+            # before the staged tables they are counted from are released.
+            out = audits[0]
+            for a in audits[1:]:
+                out = out.unionByName(a)
+            return self.spark.createDataFrame(out.collect(), AUDIT_SCHEMA)
+        finally:
+            for df in staged.values():
+                df.unpersist()
 
     def _backfill_snapshot(self, wh: Warehouse) -> None:
+        """Store the snapshot history: closed versions by close date, and the
+        open versions as of the last extract."""
         snap = wh.snapshot_customers
         self.store.write_batches(snap.filter(F.col("valid_to").isNotNull()), SNAPSHOTS, SNAPSHOT_CLOSED, "valid_to")
         last = wh.raw[landing.CUSTOMERS].agg(F.max("extract_date").cast("timestamp_ntz").alias("_batch"))
@@ -360,13 +386,16 @@ class VaultRuns:
             out[name] = self.store.replace_table(df, LAYER_OF[name], name, TABLE_DOCS.get(name), docs)
             return out[name]
 
-        pit = store("pit_customer", wh.pit_customer)
-        bridge = store("bridge_order_lines", wh.bridge_order_lines)
-        store("dim_customers", marts.dim_customers(pit))
-        store("dim_products", wh.dim_products)
-        store("dim_date", wh.dim_date)
-        store("time_spine", wh.time_spine)
-        store("fct_orders_daily", marts.fct_orders_daily(bridge, run_ts))
+        # Independent rebuilds run as concurrent jobs; the customer dimension
+        # and the fact follow the tables they are built from.
+        with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+            pit = pool.submit(store, "pit_customer", wh.pit_customer)
+            bridge = pool.submit(store, "bridge_order_lines", wh.bridge_order_lines)
+            rest = [pool.submit(store, n, wh.table(n)) for n in ("dim_products", "dim_date", "time_spine")]
+            dims = pool.submit(lambda: store("dim_customers", marts.dim_customers(pit.result())))
+            fact = pool.submit(lambda: store("fct_orders_daily", marts.fct_orders_daily(bridge.result(), run_ts)))
+            for f in [pit, bridge, *rest, dims, fact]:
+                f.result()
         return out
 
     def stored_tables(self) -> dict[str, DataFrame]:

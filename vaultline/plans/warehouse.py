@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultline.operators import marts, staging
 from vaultline.operators.history import hub_history, link_history, satellite_history
 from vaultline.operators.snapshot import snapshot_history
+from vaultline.session import checkpoint_root
 from vaultline.sources import landing
 
 # Snapshot of raw customers: the columns whose change opens a version, and the
@@ -50,6 +51,13 @@ def snapshot_customers(raw_customers: DataFrame) -> DataFrame:
     return snap.select(*SNAPSHOT_COLUMNS)
 
 
+# Tables most other tables are built from, upstream first.
+SHARED_INTERMEDIATES = (
+    "stg_customers", "stg_orders", "stg_products", "stg_order_lines",
+    "sat_customer_details", "sat_order_details", "sat_product_details", "bridge_order_lines",
+)
+
+
 @dataclass
 class Warehouse:
     """Every table of the sales warehouse, computed lazily from landing data."""
@@ -158,6 +166,15 @@ class Warehouse:
         """A warehouse table by its stored name."""
         return getattr(self, name)
 
+    def checkpoint(self, names: tuple[str, ...] = SHARED_INTERMEDIATES) -> Warehouse:
+        """Compute the named tables once and cut their lineage, for jobs that
+        read them many times.  Tables are checkpointed in the order given (list
+        upstream tables first), to the session's shared checkpoint folder."""
+        checkpoint_root(self._spark())
+        for name in names:
+            setattr(self, name, self.table(name).checkpoint(eager=True))
+        return self
+
 
 RAW_VAULT_TABLES = (
     "hub_customer", "hub_order", "hub_product", "link_order_customer", "link_order_product",
