@@ -306,30 +306,41 @@ def bi_extract_customers(dim_customers: DataFrame) -> DataFrame:
 
 # --- approximate counts ------------------------------------------------------------
 
-# Relative standard deviation of the HyperLogLog++ sketches; 1% keeps
-# estimates well inside a 5% error band.
-APPROX_RSD = 0.01
+# log2 of the HLL sketch size: 16384 buckets, about 0.8% relative standard
+# error once a sketch leaves its exact small-cardinality modes.
+SKETCH_LG_K = 14
 
 
-def approx_daily_distinct_counts(bridge: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K):
+    """Estimated number of distinct non-NULL values of ``col``, as a double.
+
+    DataSketches HLL keeps exact lists of hashes while a group is small (so
+    small counts, and zero, come out exact) and switches to HLL registers as it
+    grows; sketches of partitions merge, so the estimate is one pass with
+    map-side partial aggregation and no per-value shuffle.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+
+
+def approx_daily_distinct_counts(bridge: DataFrame) -> DataFrame:
     """Estimated distinct orders and products per fact grain, with exact GMV
     and units: one pass with mergeable sketches instead of the two exact
     distinct counts (which need an expanded, twice-shuffled plan)."""
     return bridge.groupBy("ds", "country", "currency", "status").agg(
-        F.approx_count_distinct("hk_order", rsd).cast("double").alias("orders_est"),
-        F.approx_count_distinct("hk_product", rsd).cast("double").alias("products_est"),
+        distinct_estimate("hk_order").alias("orders_est"),
+        distinct_estimate("hk_product").alias("products_est"),
         F.sum("line_total").cast("decimal(38,4)").alias("gmv"),
         F.sum("qty").cast("bigint").alias("units"),
     )
 
 
-def approx_active_customers_monthly(stg_orders: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_active_customers_monthly(stg_orders: DataFrame) -> DataFrame:
     """Estimated distinct ordering customers and exact row counts per month and
     order country."""
     return stg_orders.groupBy(
         F.date_trunc("month", F.col("ds")).cast("date").alias("month"), "country"
     ).agg(
-        F.approx_count_distinct("hk_customer", rsd).cast("double").alias("customers_est"),
+        distinct_estimate("hk_customer").alias("customers_est"),
         F.count(F.lit(1)).cast("bigint").alias("order_rows"),
     )
 
