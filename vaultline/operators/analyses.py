@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.text import safe_ratio
 from vaultline.operators.history import LOAD_TIME
-from vaultline.operators.metrics import avg_order_value_of, metrics
+from vaultline.operators.metrics import metrics
 
 
 def _share_of_total(df: DataFrame, value: str, total_of: DataFrame, total_expr) -> DataFrame:

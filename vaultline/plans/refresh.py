@@ -323,11 +323,23 @@ class VaultRuns:
         resumed = started or (newest is not None and newest == load_time)
         write_text(self.spark, self._marker(load_time, "started"), json.dumps({"load_time": str(load_time)}))
 
-        staged = self.staged_batch(extract_date, load_time)
-        inserted: dict[str, int] = {}
-        for table in RAW_VAULT_TABLES:
-            delta = self.batch_delta(table, staged, load_time)
-            inserted[table] = self.store.write_batch(delta, RAW_VAULT, table, load_time)
+        # One extract is small: stage it once, then write the eight tables'
+        # deltas as concurrent jobs (each reads only its own older batches).
+        staged = {
+            n: df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in self.staged_batch(extract_date, load_time).items()
+        }
+        try:
+            with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+                futures = {
+                    t: pool.submit(
+                        lambda t=t: self.store.write_batch(self.batch_delta(t, staged, load_time), RAW_VAULT, t, load_time)
+                    )
+                    for t in RAW_VAULT_TABLES
+                }
+                inserted: dict[str, int] = {t: f.result() for t, f in futures.items()}
+        finally:
+            for df in staged.values():
+                df.unpersist()
 
         inserted["snapshot_customers"] = self._advance_snapshot(self._raw_on(extract_date)[landing.CUSTOMERS], load_time)
         write_text(self.spark, self._marker(load_time, "done"), json.dumps({"load_time": str(load_time), "resumed_from_partial": started and not done}))
@@ -414,11 +426,16 @@ class VaultRuns:
         tables = self.stored_tables()
         wh = self.stored_warehouse(run_ts)
         tables.update(self.raw)
-        for name in STAGE_SOURCE:
-            tables[name] = wh.table(name)
+        # The staged tables feed many checks: compute them once for the run.
+        staged = {name: wh.table(name).persist(StorageLevel.MEMORY_AND_DISK) for name in STAGE_SOURCE}
+        tables.update(staged)
         report = suite.run_sales_suite(tables).withColumn("run_at", F.lit(run_ts).cast("timestamp_ntz"))
         path = f"{self.store.table_path(QUALITY, 'quality_report')}/run_date={run_ts.date().isoformat()}"
-        report.write.mode("overwrite").parquet(path)
+        try:
+            report.write.mode("overwrite").parquet(path)
+        finally:
+            for df in staged.values():
+                df.unpersist()
         return self.spark.read.parquet(path)
 
     # re-delivery ----------------------------------------------------------------------
