@@ -14,6 +14,12 @@ def load_time_of(extract_date: str | Column = "extract_date") -> Column:
     return c.cast("timestamp_ntz")
 
 
+def timestamp_literal(ts: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal that does not depend on any time zone setting
+    (built from its text, not from an instant)."""
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def load_datetime(ts: dt.datetime | Column | None = None) -> Column:
     """A fixed load time for a whole batch.  Passing the time in keeps every
     table of one batch on the same stamp and makes loads repeatable."""
@@ -21,7 +27,7 @@ def load_datetime(ts: dt.datetime | Column | None = None) -> Column:
         return F.current_timestamp().cast("timestamp_ntz")
     if isinstance(ts, Column):
         return ts.cast("timestamp_ntz")
-    return F.lit(ts).cast("timestamp_ntz")
+    return timestamp_literal(ts)
 
 
 def record_source(name: str) -> Column:

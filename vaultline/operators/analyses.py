@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultline.functions.audit import timestamp_literal
 from vaultline.functions.text import safe_ratio
 from vaultline.operators.history import LOAD_TIME
 from vaultline.operators.metrics import metrics
@@ -376,7 +377,7 @@ def orders_without_lines(current_orders: DataFrame, link_order_product: DataFram
 
 def customers_as_of(snapshot: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Customer versions valid at ``as_of`` from a type-2 snapshot."""
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = timestamp_literal(as_of)
     return snapshot.filter(
         (F.col("valid_from") <= ts) & (F.col("valid_to").isNull() | (ts < F.col("valid_to")))
     ).select("customer_id", "email", "first_name", "last_name", "country", "tier", "signup_ts", "valid_from")

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.functions.audit import timestamp_literal
 from vaultline.functions.dates import date_parts
 from vaultline.functions.text import full_name
 from vaultline.operators.history import LOAD_TIME, latest_per_key
@@ -55,7 +56,7 @@ def pit_customer(hub: DataFrame, sat: DataFrame, run_ts: dt.datetime = DEFAULT_R
         "customer_id",
         *CUSTOMER_PAYLOAD,
         F.col("_sat_load").alias("sat_load_datetime"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("as_of_timestamp"),
+        timestamp_literal(run_ts).alias("as_of_timestamp"),
     )
 
 
@@ -154,7 +155,7 @@ def fct_orders_daily(bridge: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TIME)
         F.sum("line_total").cast("decimal(38,4)").alias("gmv"),
         F.countDistinct("hk_product").alias("unique_products"),
         F.sum("qty").cast("bigint").alias("units"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("computed_at"),
+        timestamp_literal(run_ts).alias("computed_at"),
     )
 
 

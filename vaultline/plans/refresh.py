@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vaultline.functions.audit import timestamp_literal
 from vaultline.operators import marts, staging
 from vaultline.operators.history import (
     LOAD_TIME,
@@ -348,7 +349,7 @@ class VaultRuns:
     def staged_batch(self, extract_date: dt.date, load_time: dt.datetime) -> dict[str, DataFrame]:
         """The four staged tables of one extract, stamped with ``load_time``."""
         batch_raw = self._raw_on(extract_date)
-        stamp = F.lit(load_time).cast("timestamp_ntz")
+        stamp = timestamp_literal(load_time)
         return {name: STAGERS[name](batch_raw[src]).withColumn(LOAD_TIME, stamp) for name, src in STAGE_SOURCE.items()}
 
     def batch_delta(self, table: str, staged: dict[str, DataFrame], load_time: dt.datetime) -> DataFrame:
@@ -363,7 +364,7 @@ class VaultRuns:
         return load_satellite(staged[stage_name], spec[0], spec[1], spec[2], existing)
 
     def _advance_snapshot(self, raw_customers: DataFrame, load_time: dt.datetime) -> int:
-        src = raw_customers.withColumn("_t", F.lit(load_time).cast("timestamp_ntz"))
+        src = raw_customers.withColumn("_t", timestamp_literal(load_time))
         previous = self._open_versions(load_time)
         closed, open_after = snapshot_step(
             src, previous, "customer_id", SNAPSHOT_CHECK_COLUMNS, SNAPSHOT_ORDER_COLUMNS, "_t"
@@ -372,8 +373,8 @@ class VaultRuns:
         from pyspark.sql import Observation
 
         obs = Observation("snapshot_opened")
-        opened = F.count_if(F.col("valid_from") == F.lit(load_time).cast("timestamp_ntz")).alias("opened")
-        open_rows = open_after.select(*SNAPSHOT_COLUMNS).withColumn("_batch", F.lit(load_time).cast("timestamp_ntz"))
+        opened = F.count_if(F.col("valid_from") == timestamp_literal(load_time)).alias("opened")
+        open_rows = open_after.select(*SNAPSHOT_COLUMNS).withColumn("_batch", timestamp_literal(load_time))
         open_rows.observe(obs, opened).write.mode("overwrite").parquet(
             self.store.partition_path(SNAPSHOTS, SNAPSHOT_OPEN, load_time)
         )
@@ -429,7 +430,7 @@ class VaultRuns:
         # The staged tables feed many checks: compute them once for the run.
         staged = {name: wh.table(name).persist(StorageLevel.MEMORY_AND_DISK) for name in STAGE_SOURCE}
         tables.update(staged)
-        report = suite.run_sales_suite(tables).withColumn("run_at", F.lit(run_ts).cast("timestamp_ntz"))
+        report = suite.run_sales_suite(tables).withColumn("run_at", timestamp_literal(run_ts))
         path = f"{self.store.table_path(QUALITY, 'quality_report')}/run_date={run_ts.date().isoformat()}"
         try:
             report.write.mode("overwrite").parquet(path)
@@ -451,12 +452,12 @@ class VaultRuns:
         if newest is not None and load_time < newest:
             raise LateBatchError(f"re-delivery at {load_time} is older than stored load time {newest}")
         hk, hd, payload = spec
-        staged = STAGERS[stage_name](corrected_raw).withColumn(LOAD_TIME, F.lit(load_time).cast("timestamp_ntz"))
+        staged = STAGERS[stage_name](corrected_raw).withColumn(LOAD_TIME, timestamp_literal(load_time))
         older = self.store.read_history(RAW_VAULT, table, self.schemas[table], before=load_time)
         delta = load_satellite(staged, hk, hd, payload, older)
         current = self.store.read_history(RAW_VAULT, table, self.schemas[table])
         kept = (
-            current.filter(F.col(LOAD_TIME) == F.lit(load_time).cast("timestamp_ntz")).join(
+            current.filter(F.col(LOAD_TIME) == timestamp_literal(load_time)).join(
                 staged.select(hk).distinct(), hk, "left_anti"
             )
             if current is not None
