@@ -84,7 +84,12 @@ def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     hot key's distinct rows.  Scans that are already wide enough (the normal
     case on a cluster, with many files) are left alone.
     """
-    if df.rdd.getNumPartitions() >= min_partitions:
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    if splits >= min_partitions:
         return df
     return df.repartition(min_partitions, *[df[c] for c in df.columns])
 
