@@ -6,11 +6,19 @@ production settings and returns the full result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import exact_dedup, repeats, simhash
+from vaultline.llm import exact_dedup, packing, quality, repeats, simhash, token_files, toxicity
 from vaultline.llm.tables import read_table
+from vaultline.session import new_work_dir
+
+
+def word_tokenizer() -> str:
+    """The word-level tokenizer file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +37,39 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def group_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The document kept for each text that is equal up to white space."""
     return exact_dedup.DigestIndex.of(read_table(spark, folder, "documents")).groups()
+
+
+def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents, store their ids, and describe what the files
+    hold: start, length and checksum per document."""
+    path = new_work_dir(spark, "token-files")
+    token_files.write_tokens(read_table(spark, folder, "documents"), path, word_tokenizer(), end_id=1)
+    return token_files.checksums(token_files.read_tokens(spark, path))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The training batch of every token sequence of the documents."""
+    return packing.pack(packing.token_lengths(read_table(spark, folder, "documents"), word_tokenizer()))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learned from four fifths of the labels."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    field = quality.fit_quality(docs, labels.filter(_fold(5) != 0).select("doc_id", F.col("quality").alias("label")))
+    return quality.score_quality(docs, field).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from two thirds of the labels."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = toxicity.fit_toxicity(docs, labels.filter(_fold(3) != 1).select("doc_id", F.col("toxic").alias("label")))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
