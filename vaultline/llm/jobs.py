@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import exact_dedup, packing, quality, repeats, simhash, token_files, toxicity
+from vaultline.llm import exact_dedup, neighbours, packing, quality, repeats, simhash, token_files, toxicity
 from vaultline.llm.tables import read_table
 from vaultline.session import new_work_dir
 
@@ -73,3 +73,9 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
