@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import exact_dedup, neighbours, packing, quality, repeats, simhash, token_files, toxicity
+from vaultline.llm import exact_dedup, neighbours, packing, personal_data, quality, repeats, simhash, token_files, toxicity
 from vaultline.llm.tables import read_table
 from vaultline.session import new_work_dir
 
@@ -79,3 +79,21 @@ def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: how many spans of strict form of each
+    kind, a digest of those, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_personal_data(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    strict = F.filter("spans", lambda s: s["strict"])
+    kinds = F.transform(strict, lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
+        for kind in personal_data.KINDS
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
