@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import exact_dedup, neighbours, packing, personal_data, quality, repeats, simhash, token_files, toxicity
+from vaultline.llm import exact_dedup, neighbours, packing, personal_data, quality, repeats, sentence_pieces, simhash, token_files, toxicity
 from vaultline.llm.tables import read_table
 from vaultline.session import new_work_dir
 
@@ -21,6 +21,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_model() -> str:
+    """The SentencePiece model file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words left in each document once passages of 50 or more words that an
     earlier document holds are cut."""
@@ -97,3 +102,10 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         for kind in personal_data.KINDS
     ]
     return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def encode_sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of each document, and whether decoding them gives back the
+    text."""
+    docs, model = read_table(spark, folder, "documents"), piece_model()
+    return sentence_pieces.round_trips(docs, model)

@@ -144,6 +144,13 @@ class SpanModel:
                 added.append(span)
         return added
 
+    def find(self, text: str) -> list[dict]:
+        """All spans by kind and position."""
+        strict = strict_spans(text)
+        spans = [(s, True) for s in strict] + [(s, False) for s in self.extra(text, strict)]
+        spans.sort(key=lambda s: (KINDS.index(s[0].kind), s[0].start))
+        return [s._asdict() | {"strict": strict_form} for s, strict_form in spans]
+
 
 def rewritten(kind: str, body: str) -> list[str]:
     """Other common ways to write an address or number found in strict form."""
@@ -217,12 +224,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in batch.column("text").to_pylist():
-                strict = strict_spans(text or "")
-                spans = [(s, True) for s in strict] + [(s, False) for s in model.extra(text or "", strict)]
-                spans.sort(key=lambda s: (KINDS.index(s[0].kind), s[0].start))
-                found.append([s._asdict() | {"strict": strict_form} for s, strict_form in spans])
+            found = [model.find(text or "") for text in batch.column("text").to_pylist()]
             yield pa.record_batch(
                 [batch.column("doc_id").cast(pa.int64()), batch.column("text"), pa.array(found, _SPAN_TYPE)],
                 ["doc_id", "text", "spans"],
@@ -240,3 +242,16 @@ def redact(text: str, spans: list[dict]) -> str:
             parts += [text[done : span["start"]], f"<{span['kind']}>"]
         done = max(done, span["end"])
     return "".join(parts) + text[done:]
+
+
+def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
+    """The rows, with all their columns, and personal data in ``text`` replaced
+    by its kind in angle brackets.  NULL texts stay NULL."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t and redact(t, model.find(t)) for t in batch.column("text").to_pylist()]
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+
+    return docs.mapInArrow(clean, docs.schema)

@@ -154,3 +154,16 @@ def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
                 yield pa.record_batch([some.column("doc_id").cast(pa.int64()), pa.array(field.score(texts))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(scores, "doc_id bigint, score double")
+
+
+def keep_good(docs: DataFrame, field: LineField, least: float) -> DataFrame:
+    """The rows, with all their columns, whose text scores at least ``least``."""
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                some = batch.slice(at, 1000)
+                texts = [t or b"" for t in some.column("text").cast(pa.binary()).to_pylist()]
+                yield some.filter(pa.array(field.score(texts) >= least))
+
+    return docs.mapInArrow(good, docs.schema)

@@ -1,4 +1,4 @@
-"""Fast encoding with tokenizers that never join text across white space.
+"""Fast encoding with tokenizers that never join text across words.
 
 Most words of a corpus occur again and again, so each worker keeps the token
 ids of words it has met and runs the tokenizer only on new ones.
@@ -15,33 +15,71 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A worker stops keeping new words beyond this number, and forgets what it
-# learned from a batch that holds longer words.
+# A worker keeps no new words beyond this number, and none that are longer.
 KEPT_WORDS = 600_000
 KEPT_LENGTH = 1_000
 _SEPARATOR = " | "
 _TRAILING = string.punctuation.replace("'", "")
 
 
-class WordTokens:
-    """Token ids of texts.
+class KnownWords:
+    """Token ids of texts, put together from the ids of their words.
 
-    For tokenizers that drop white space, ignore ASCII case and split letters
-    from punctuation, so that a text's ids are those of its words in a row.
+    ``split`` cuts texts into words whose ids don't depend on their neighbours,
+    and ``learn`` adds the ids of new words to ``kept``.
     """
 
+    def __init__(self) -> None:
+        self.kept: dict[str, bytes] = {}
+
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        raise NotImplementedError
+
+    def learn(self, words: set[str]) -> None:
+        raise NotImplementedError
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; NULL is encoded like an empty text."""
+        words = self.split(pc.fill_null(texts, ""))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        known = len(self.kept)
+        new = set(distinct).difference(self.kept)
+        self.learn(new)
+        ids = [self.kept[w] for w in distinct]
+        if known > KEPT_WORDS:
+            self.kept = dict(itertools.islice(self.kept.items(), known))
+        else:
+            for word in new:
+                if len(word) > KEPT_LENGTH:
+                    del self.kept[word]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        by_word = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        in_order = by_word.take(coded.indices)
+        first = words.offsets[0].as_py()
+        starts = in_order.offsets.to_numpy()[words.offsets.to_numpy() - first]
+        return pa.ListArray.from_arrays(pa.array((starts - starts[0]).astype(np.int32)), in_order.flatten())
+
+
+class WordTokens(KnownWords):
+    """For tokenizers that drop white space, ignore ASCII case and split letters
+    from punctuation, so that a text's ids are those of its words in a row."""
+
     def __init__(self, tokenizer_file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use the cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.kept: dict[str, bytes] = {"": b""}
+        self.kept = {"": b""}
         self.separator = self._ids(_SEPARATOR)[0]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
 
-    def _learn(self, words: set[str]) -> None:
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        return pc.ascii_split_whitespace(texts)
+
+    def learn(self, words: set[str]) -> None:
         """Encode words not met before.  A word's trailing punctuation is
         looked up apart, as the same words come with and without it."""
         parts: dict[str, tuple[str, str]] = {}
@@ -62,24 +100,6 @@ class WordTokens:
         for word, (stem, rest) in parts.items():
             self.kept[word] = self.kept[stem] + self.kept[rest]
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text; NULL is encoded like an empty text."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        known = len(self.kept)
-        new = set(distinct).difference(self.kept)
-        self._learn(new)
-        ids = [self.kept[w] for w in distinct]
-        if known > KEPT_WORDS or max(map(len, new), default=0) > KEPT_LENGTH:
-            self.kept = dict(itertools.islice(self.kept.items(), known))
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        by_word = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-        in_order = by_word.take(coded.indices)
-        first = words.offsets[0].as_py()
-        starts = in_order.offsets.to_numpy()[words.offsets.to_numpy() - first]
-        return pa.ListArray.from_arrays(pa.array((starts - starts[0]).astype(np.int32)), in_order.flatten())
-
 
 @cache
 def word_tokens(tokenizer_file: str) -> WordTokens:
