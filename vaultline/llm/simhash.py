@@ -25,8 +25,8 @@ from vaultline.llm.tables import stored
 SEED = 42
 HALF_BITS = 23
 COVERING_RADIUS = 3
-# Anchors with more fingerprints than this link them through shared midpoints
-# instead of comparing them one by one.
+# Anchors that are home to more fingerprints than this link them through shared
+# midpoints instead of comparing them one by one.
 PAIRWISE_LIMIT = 64
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)[:, ::-1].astype(np.int64)
@@ -115,28 +115,28 @@ def _near(half: np.ndarray, most: int) -> list[tuple[np.ndarray, np.ndarray]]:
     ]
 
 
-REPLICA = "anchor bigint, fp bigint, first_id bigint, home boolean"
+REPLICA = "anchor bigint, fp bigint, first_id bigint"
 
 
 def _replicas(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
-    """Each fingerprint at every anchor it can share with a linked one."""
+    """Each fingerprint at every anchor that may be home to a linked one; its
+    own home only, if ``max_bits`` is 0."""
     for whole in batches:
         for at in range(0, whole.num_rows, 4096):
             batch = whole.slice(at, 4096)
             fps = batch.column("fp").to_numpy()
             low, mask = fps.view(np.uint64), np.uint64((1 << HALF_BITS) - 1)
             halves = [(low >> np.uint64(s) & mask).astype(np.int64) for s in (0, HALF_BITS)]
-            anchors, homes, counts = [], [], []
+            anchors, counts = [], []
             for (a, far_a), (b, far_b) in zip(*(_near(h, COVERING_RADIUS + max_bits) for h in halves), strict=True):
                 far = far_a[:, None] + far_b
                 within = far <= max_bits
                 anchors.append((a[:, None] | b << HALF_BITS)[within])
-                homes.append(far[within] == 0)
                 counts.append(int(within.sum()))
             index = np.repeat(np.arange(len(fps)), counts)
             yield pa.record_batch(
-                [np.concatenate(anchors), fps[index], batch.column("first_id").to_numpy()[index], np.concatenate(homes)],
-                ["anchor", "fp", "first_id", "home"],
+                [np.concatenate(anchors), fps[index], batch.column("first_id").to_numpy()[index]],
+                ["anchor", "fp", "first_id"],
             )
 
 
@@ -145,31 +145,31 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     differ in at most ``max_bits`` bits.
 
     At an ordinary anchor the fingerprints at home there are compared with all
-    others.  A crowded anchor holds many near-identical fingerprints, whose
-    pairs would grow with the square of their number.  Those at home there, and
-    all they may link to, are instead moved to every value within half the
-    distance; fingerprints that meet at such a midpoint are linked to its
-    smallest one, which joins the same groups with a linear number of rows.
+    others.  A crowded one is home to many near-identical fingerprints, whose
+    pairs would grow with the square of their number.  All fingerprints at such
+    an anchor are instead moved to every value within half the distance; those
+    that meet at such a midpoint are linked to its smallest one, which joins the
+    same groups with a linear number of rows.
     """
-    copies = stored(prints.mapInArrow(lambda b: _replicas(b, max_bits), REPLICA), "simhash-replicas")
+    homes = stored(prints.mapInArrow(lambda b: _replicas(b, 0), REPLICA), "simhash-homes")
     crowds = stored(
-        copies.groupBy("anchor")
-        .agg(F.count("*").alias("size"), F.count_if("home").alias("homes"))
-        .filter("homes > 0 and size > 1")
-        .select("anchor", (F.col("size") > PAIRWISE_LIMIT).alias("crowded")),
-        "simhash-crowds",
+        homes.groupBy("anchor").count().filter(F.col("count") > PAIRWISE_LIMIT).select("anchor"), "simhash-crowds"
     )
-    met = stored(copies.join(crowds, "anchor"), "simhash-met")
-    plain = met.filter("not crowded")
-    compared = (
-        plain.filter("home")
-        .select("anchor", F.col("fp").alias("home_fp"), F.col("first_id").alias("a"))
-        .join(plain.select("anchor", "fp", F.col("first_id").alias("b")), "anchor")
-        .filter((F.col("a") != F.col("b")) & (F.bit_count(F.col("home_fp").bitwiseXOR(F.col("fp"))) <= max_bits))
-        .select("a", "b")
+    single = homes.join(crowds, "anchor", "left_anti").select(
+        "anchor", F.col("fp").alias("home_fp"), F.col("first_id").alias("a")
     )
-    dense = stored(met.filter("crowded").select("fp", "first_id").distinct(), "simhash-dense")
-    return compared.union(_midpoint_links(dense, max_bits))
+    none = F.lit(None).cast("bigint")
+    asked = stored(single.union(crowds.select("anchor", none, none)), "simhash-asked")
+    differing = F.bit_count(F.col("home_fp").bitwiseXOR(F.col("fp")))
+    met = stored(
+        prints.mapInArrow(lambda b: _replicas(b, max_bits), REPLICA)
+        .join(asked, "anchor")
+        .filter(F.col("a").isNull() | ((F.col("a") != F.col("first_id")) & (differing <= max_bits)))
+        .select("a", F.col("first_id").alias("b"), "fp"),
+        "simhash-met",
+    )
+    dense = stored(met.filter("a is null").select("fp", F.col("b").alias("first_id")).distinct(), "simhash-dense")
+    return met.filter("a is not null").select("a", "b").union(_midpoint_links(dense, max_bits))
 
 
 def _flips(bits: int) -> list[int]:
