@@ -46,9 +46,11 @@ def test_hash_diff_sees_raw_text_and_decimal_scale(spark):
     )
     got = [r.h for r in df.select(hash_diff(["e", "t", "f"]).alias("h")).collect()]
     assert len(set(got)) == 3
+    reordered = df.select(hash_diff(["t", "f", "e"]).alias("h")).collect()
+    assert [r.h for r in reordered] == got
     import hashlib
 
-    assert got[0] == hashlib.md5(b"a@x.com||12.00||true").hexdigest()
+    assert got[0] == hashlib.md5(b"a@x.com||true||12.00").hexdigest()
 
 
 def test_line_total_and_full_name(spark):

@@ -36,8 +36,12 @@ def hash_key(cols: str | Column | Iterable[str | Column]) -> Column:
 
 
 def hash_diff(cols: str | Column | Iterable[str | Column]) -> Column:
-    """MD5 of the parts in the order given, cast to text but neither trimmed nor
-    case-changed, NULL as ``^^``.  Decimals keep their scale (``12.00``) and
+    """MD5 of the parts, cast to text but neither trimmed nor case-changed, NULL
+    as ``^^``.  Names are sorted first, so that listing them in another order
+    changes no digest; expressions are taken in the order given.  Decimals keep their scale (``12.00``) and
     booleans read ``true`` / ``false``."""
+    cols = [cols] if isinstance(cols, (str, Column)) else list(cols)
+    if all(isinstance(c, str) for c in cols):
+        cols.sort()
     parts = [F.coalesce(c.cast("string"), F.lit(HASH_NULL)) for c in _as_columns(cols)]
     return F.md5(F.concat_ws(HASH_SEPARATOR, *parts))

@@ -509,9 +509,10 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
     ),
 }
 QUERIES["sales_anomalies"] = (
-    "WITH r AS (" + QUERIES["rolling_gmv_baseline"][0] + ") SELECT ds, country, gmv, avg_7d, "
-    "CASE WHEN CAST(gmv AS DOUBLE) < 0.5 * avg_7d THEN 'ANOMALY_LOW' WHEN CAST(gmv AS DOUBLE) > 2.0 * avg_7d "
-    "THEN 'ANOMALY_HIGH' ELSE 'OK' END AS status FROM r WHERE avg_7d IS NOT NULL",
+    "WITH r AS (" + QUERIES["rolling_gmv_baseline"][0] + "), s AS (SELECT *, sum(gmv) OVER w AS total, "
+    "count(gmv) OVER w AS n FROM r WINDOW w AS (PARTITION BY country ORDER BY ds ROWS BETWEEN 7 PRECEDING AND "
+    "1 PRECEDING)) SELECT ds, country, gmv, avg_7d, CASE WHEN 2 * n * gmv < total THEN 'ANOMALY_LOW' "
+    "WHEN n * gmv > 2 * total THEN 'ANOMALY_HIGH' ELSE 'OK' END AS status FROM s WHERE avg_7d IS NOT NULL",
     ["fct_orders_daily"],
 )
 

@@ -10,7 +10,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultline.operators import analyses, marts
+from vaultline.plans.storage import WarehouseStore
 from vaultline.plans.warehouse import Warehouse
+from vaultline.session import new_work_dir
 
 # Moment at which customers_as_of reads the snapshot.
 CUSTOMERS_AS_OF = dt.datetime(2026, 1, 1)
@@ -20,37 +22,43 @@ def _wh(spark: SparkSession, landing_dir: str) -> Warehouse:
     return Warehouse.from_landing(spark, landing_dir)
 
 
+def _stored(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Write a table to a new warehouse folder and return the stored table."""
+    return WarehouseStore(spark, new_work_dir(spark, name)).replace_table(df, layer, name)
+
+
 # business vault and marts ---------------------------------------------------------
 
 
 def build_pit_customer(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Customer point-in-time table."""
-    return _wh(spark, landing_dir).pit_customer
+    return _stored(spark, _wh(spark, landing_dir).pit_customer, "marts", "pit_customer")
 
 
 def build_bridge_order_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Denormalised order-line bridge."""
-    return _wh(spark, landing_dir).bridge_order_lines
+    return _stored(spark, _wh(spark, landing_dir).bridge_order_lines, "marts", "bridge_order_lines")
 
 
 def build_dim_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Type-1 customer dimension."""
-    return _wh(spark, landing_dir).dim_customers
+    return _stored(spark, _wh(spark, landing_dir).dim_customers, "marts", "dim_customers")
 
 
 def build_dim_products(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Type-1 product dimension."""
-    return _wh(spark, landing_dir).dim_products
+    return _stored(spark, _wh(spark, landing_dir).dim_products, "marts", "dim_products")
 
 
 def build_fct_orders_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Daily sales fact."""
-    return _wh(spark, landing_dir).fct_orders_daily
+    return _stored(spark, _wh(spark, landing_dir).fct_orders_daily, "marts", "fct_orders_daily")
 
 
 def build_dim_date_order_span(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Calendar over the span of order placement dates."""
-    return marts.dim_date_over(_wh(spark, landing_dir).raw["landing_orders"], "placed_at")
+    dates = marts.dim_date_over(_wh(spark, landing_dir).raw["landing_orders"], "placed_at")
+    return _stored(spark, dates, "marts", "dim_date")
 
 
 def current_order_state(spark: SparkSession, landing_dir: str) -> DataFrame:

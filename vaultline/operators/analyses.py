@@ -8,6 +8,8 @@ total is ever collected to the Python side.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, Window
@@ -280,11 +282,18 @@ def rolling_gmv_baseline(fact: DataFrame) -> DataFrame:
 
 def sales_anomalies(baseline: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
     """Flags rows whose value is strictly below ``low`` or strictly above
-    ``high`` times the baseline; rows without a baseline are dropped."""
-    g = F.col("gmv").cast("double")
+    ``high`` times the baseline; rows without a baseline are dropped.
+
+    Takes the rows of :func:`rolling_gmv_baseline`.  The comparison uses exact
+    decimals: the value times the number of preceding rows against their sum.
+    """
+    w = Window.partitionBy("country").orderBy("ds").rowsBetween(-7, -1)
+    baseline = baseline.withColumn("_sum", F.sum("gmv").over(w)).withColumn("_rows", F.count("gmv").over(w))
+    scaled = F.col("gmv").cast("decimal(30,4)") * F.col("_rows").cast("decimal(2,0)")
+    total = F.col("_sum").cast("decimal(30,4)")
     status = (
-        F.when(g < F.lit(low) * F.col("avg_7d"), "ANOMALY_LOW")
-        .when(g > F.lit(high) * F.col("avg_7d"), "ANOMALY_HIGH")
+        F.when(scaled < F.lit(Decimal(str(low))) * total, "ANOMALY_LOW")
+        .when(scaled > F.lit(Decimal(str(high))) * total, "ANOMALY_HIGH")
         .otherwise("OK")
     )
     return baseline.filter(F.col("avg_7d").isNotNull()).select("ds", "country", "gmv", "avg_7d", status.alias("status"))

@@ -3,7 +3,7 @@
 Layout under a warehouse root folder::
 
     <root>/<layer>/<table>/                       rebuilt tables, replaced whole
-    <root>/<layer>/<table>/load_date=YYYY-MM-DD/  history tables, one folder per batch
+    <root>/<layer>/<table>/batch=<load time>/     history tables, one folder per batch
 
 History tables (hubs, links, satellites, snapshot parts) keep each batch in its
 own partition.  A batch's rows are always computed from the partitions *before*
@@ -13,7 +13,7 @@ it, and writing a batch replaces exactly its own partition.  So:
   not) rewrites the same partition with the same rows: no duplicates;
 * a corrected re-delivery under the same load time replaces the rows of that
   load time and leaves older batches untouched;
-* readers can prune to the batches they need by load date.
+* readers can prune to the batches they need by load time.
 
 Table and column descriptions travel with the data: column comments are kept
 in the Parquet schema metadata and the table description in a small
@@ -28,17 +28,25 @@ import json
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultline.operators.history import LOAD_TIME
 
-PARTITION = "load_date"
+PARTITION = "batch"
 
 
-def _date_text(ts: dt.datetime | dt.date) -> str:
-    return (ts.date() if isinstance(ts, dt.datetime) else ts).isoformat()
+def _batch_text(ts: dt.datetime | dt.date) -> str:
+    """A load time as a folder name; names sort like the times."""
+    moment = ts if isinstance(ts, dt.datetime) else dt.datetime.combine(ts, dt.time())
+    fraction = f".{moment.microsecond:06d}".rstrip("0").rstrip(".")
+    return f"{moment:%Y-%m-%dT%H-%M-%S}{fraction}"
+
+
+def _batch_column(ts_col: str) -> Column:
+    """The same name from a column of times."""
+    return F.translate(F.col(ts_col).cast("timestamp_ntz").cast("string"), " :", "T-")
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -88,7 +96,7 @@ class WarehouseStore:
         return f"{self.root}/{layer}/{name}"
 
     def partition_path(self, layer: str, name: str, batch: dt.datetime | dt.date) -> str:
-        return f"{self.table_path(layer, name)}/{PARTITION}={_date_text(batch)}"
+        return f"{self.table_path(layer, name)}/{PARTITION}={_batch_text(batch)}"
 
     def exists(self, layer: str, name: str) -> bool:
         return path_exists(self.spark, self.table_path(layer, name))
@@ -138,12 +146,12 @@ class WarehouseStore:
         None when the table does not exist yet."""
         if not self.exists(layer, name):
             return None
-        full = T.StructType([*schema.fields, T.StructField(PARTITION, T.DateType())])
+        full = T.StructType([*schema.fields, T.StructField(PARTITION, T.StringType())])
         df = self.spark.read.schema(full).option("basePath", self.table_path(layer, name)).parquet(
             self.table_path(layer, name)
         )
         if before is not None:
-            df = df.filter(F.col(PARTITION) < F.lit(_date_text(before)).cast("date"))
+            df = df.filter(F.col(PARTITION) < F.lit(_batch_text(before)))
         return df.drop(PARTITION)
 
     def write_batch(self, df: DataFrame, layer: str, name: str, batch: dt.datetime) -> int:
@@ -163,7 +171,7 @@ class WarehouseStore:
         The rows are persisted once so that writing and counting read the
         same computed rows; the counts are a small aggregate of them.
         """
-        parted = df.withColumn(PARTITION, F.to_date(F.col(ts_col)))
+        parted = df.withColumn(PARTITION, _batch_column(ts_col))
         parted = parted.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # Range-partition by batch, then by the first (key) column: each

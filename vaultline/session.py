@@ -4,7 +4,6 @@ folder that jobs write intermediate and stored tables to."""
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,23 +43,12 @@ def local_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this must be set (shared storage every executor can reach).
-    Only in local mode, where one machine is the whole cluster, is a fresh
-    temporary folder taken as the checkpoint folder when none is set.
-    """
+    """The shared folder named by ``spark.checkpoint.dir``; where that is unset,
+    a folder of the SQL warehouse, which executors share as well."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
-    if conf_dir:
-        sc.setCheckpointDir(conf_dir)
-        return sc.getCheckpointDir() or conf_dir
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running warehouse jobs")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="vaultline-checkpoints-"))
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
     return sc.getCheckpointDir()
 
 

@@ -74,34 +74,18 @@ def landing_path(landing_dir: str, table: str) -> str:
     return os.path.join(landing_dir, f"{table}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Redistribute rows when a scan yields fewer partitions than there are
-    cores to use.
-
-    A landing file with one large row group is read by one task, which would
-    then also do all the per-row hashing.  Rows are hash-partitioned on all
-    their columns, which is deterministic under task retries and spreads a
-    hot key's distinct rows.  Scans that are already wide enough (the normal
-    case on a cluster, with many files) are left alone.
-    """
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as planned.
-        return df
-    if splits >= min_partitions:
-        return df
-    return df.repartition(min_partitions, *[df[c] for c in df.columns])
-
-
 def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """Scan one landing table with its declared schema.
 
     Parquet keeps column types, so the declared schema is applied as a read
-    schema: a file whose types differ fails at scan time.
+    schema: a file whose types differ fails at scan time.  A table that lacks a
+    declared column fails here, as it would otherwise read as NULL.
     """
-    df = spark.read.schema(SCHEMAS[table]).parquet(landing_path(landing_dir, table))
-    return spread(df, spark.sparkContext.defaultParallelism)
+    path = landing_path(landing_dir, table)
+    missing = set(SCHEMAS[table].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{table} has no column {', '.join(sorted(missing))}")
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def read_all_landing(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
@@ -109,12 +93,15 @@ def read_all_landing(spark: SparkSession, landing_dir: str) -> dict[str, DataFra
     return {t: read_landing(spark, landing_dir, t) for t in LANDING_TABLES}
 
 
+# Stands for NULL in CSV files: a code point that Unicode keeps out of texts.
+CSV_NULL = "\uffff"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of headered UTF-8 CSV files.
 
-    Values are always quoted so that leading and trailing spaces survive, and
-    NULL is written as an unquoted empty field while an empty string is written
-    as ``""``, so the two stay apart on reading back.  Timestamps keep
+    Values are always quoted so that leading and trailing spaces survive.  NULL
+    is written as :data:`CSV_NULL`, so it stays apart from an empty string.  Timestamps keep
     microseconds.
     """
     (
@@ -123,8 +110,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("encoding", "UTF-8")
         .option("quoteAll", True)
         .option("escape", '"')
-        .option("nullValue", None)
-        .option("emptyValue", '""')
+        .option("nullValue", CSV_NULL)
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
@@ -143,6 +130,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", CSV_NULL)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
