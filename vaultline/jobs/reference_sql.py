@@ -435,20 +435,20 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
         [],
     ),
     "check_accepted_values": (
-        "SELECT 'stg_customers' AS table_name, 'country' AS column_name, country AS value, count(*) AS rows "
+        "SELECT 'stage_customers' AS table_name, 'country' AS column_name, country AS value, count(*) AS rows "
         "FROM stg_customers WHERE country NOT IN ('US', 'GB', 'IN', 'DE', 'FR') GROUP BY country "
-        "UNION ALL SELECT 'stg_customers', 'tier', tier, count(*) FROM stg_customers "
+        "UNION ALL SELECT 'stage_customers', 'tier', tier, count(*) FROM stg_customers "
         "WHERE tier NOT IN ('gold', 'silver', 'bronze') GROUP BY tier "
-        "UNION ALL SELECT 'stg_orders', 'currency', currency, count(*) FROM stg_orders "
+        "UNION ALL SELECT 'stage_orders', 'currency', currency, count(*) FROM stg_orders "
         "WHERE currency NOT IN ('USD', 'EUR', 'GBP', 'INR') GROUP BY currency "
-        "UNION ALL SELECT 'stg_orders', 'status', status, count(*) FROM stg_orders "
+        "UNION ALL SELECT 'stage_orders', 'status', status, count(*) FROM stg_orders "
         "WHERE status NOT IN ('PLACED', 'SHIPPED', 'DELIVERED', 'CANCELLED') GROUP BY status",
         ["stg_customers", "stg_orders"],
     ),
     "check_values_between": (
-        "SELECT 'stg_orders' AS table_name, 'total' AS column_name, count(*) FILTER (WHERE total < 0 OR total > 100000) AS violations FROM stg_orders "
-        "UNION ALL SELECT 'stg_products', 'unit_price', count(*) FILTER (WHERE unit_price <= 0) FROM stg_products "
-        "UNION ALL SELECT 'stg_order_lines', 'qty', count(*) FILTER (WHERE qty < 1) FROM stg_order_lines "
+        "SELECT 'stage_orders' AS table_name, 'total' AS column_name, count(*) FILTER (WHERE total < 0 OR total > 100000) AS violations FROM stg_orders "
+        "UNION ALL SELECT 'stage_products', 'unit_price', count(*) FILTER (WHERE unit_price <= 0) FROM stg_products "
+        "UNION ALL SELECT 'stage_order_lines', 'qty', count(*) FILTER (WHERE qty < 1) FROM stg_order_lines "
         "UNION ALL SELECT 'bridge_order_lines', 'line_total', count(*) FILTER (WHERE line_total < 0) FROM bridge_order_lines "
         "UNION ALL SELECT 'fct_orders_daily', 'gmv', count(*) FILTER (WHERE gmv < 0) FROM fct_orders_daily "
         "UNION ALL SELECT 'fct_orders_daily', 'orders', count(*) FILTER (WHERE orders < 0) FROM fct_orders_daily",
