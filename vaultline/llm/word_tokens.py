@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A worker keeps no new words beyond this number, and none that are longer.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 250_000
 KEPT_LENGTH = 1_000
 _SEPARATOR = " | "
 _TRAILING = string.punctuation.replace("'", "")
