@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import itertools
 import os
-import string
+import unicodedata
+from array import array
 from functools import cache
 
 import numpy as np
@@ -18,8 +19,15 @@ import pyarrow.compute as pc
 # A worker keeps no new words beyond this number, and none that are longer.
 KEPT_WORDS = 250_000
 KEPT_LENGTH = 1_000
-_SEPARATOR = " | "
-_TRAILING = string.punctuation.replace("'", "")
+# Characters before this one never change when a text is normalised.
+_COMBINING = "\u0300"
+# Byte-level tokenizers spell bytes that are no visible Latin-1 characters as the
+# characters from U+0100 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLED = {byte: 0x100 + n for n, byte in enumerate(_HIDDEN)}
+# What the tokenizer encodes one by one: contractions, words, digits, and runs of
+# anything else but white space.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\pL+|\pN|[^\s\x0B\x{85}\pZ\pL\pN]+"
 
 
 class KnownWords:
@@ -62,43 +70,35 @@ class KnownWords:
 
 
 class WordTokens(KnownWords):
-    """For tokenizers that drop white space, ignore ASCII case and split letters
-    from punctuation, so that a text's ids are those of its words in a row."""
+    """For byte-level tokenizers that drop white space, ignore case and cut texts
+    by ``PIECES``, so that a text's ids are those of its pieces in a row."""
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use the cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.kept = {"": b""}
-        self.separator = self._ids(_SEPARATOR)[0]
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
 
     def split(self, texts: pa.Array) -> pa.ListArray:
-        return pc.ascii_split_whitespace(texts)
+        """Lower-cased pieces; texts that may hold special tokens, or the one
+        letter whose lower case is no letter, are only cut at white space."""
+        composed = pa.array((unicodedata.normalize("NFC", t) for t in texts.to_pylist()), texts.type)
+        lower = pc.utf8_lower(composed)
+        pieces = pc.replace_substring_regex(lower, PIECES, r"\0 ")
+        return pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(texts, r"<\||\x{130}"), texts, pieces))
 
     def learn(self, words: set[str]) -> None:
-        """Encode words not met before.  A word's trailing punctuation is
-        looked up apart, as the same words come with and without it."""
-        parts: dict[str, tuple[str, str]] = {}
-        for word in words:
-            stem = word.rstrip(_TRAILING)
-            whole = "<|" in word or not stem or not stem[-1].isalpha() or not stem.isascii()
-            parts[word] = (word, "") if whole else (stem.lower(), word[len(stem) :])
-        missing = {p for pair in parts.values() for p in pair if p not in self.kept}
-        plain = [p for p in missing if "|" not in p]
-        for at in range(0, len(plain), 2000):
-            some = plain[at : at + 2000]
-            ids = self._ids(_SEPARATOR.join(some))
-            ends = [*np.flatnonzero(ids == self.separator).tolist(), len(ids)]
-            for word, start, end in zip(some, [0, *(e + 1 for e in ends)], ends, strict=False):
-                self.kept[word] = ids[start:end].tobytes()
-        for word in missing.difference(plain):
-            self.kept[word] = self._ids(word).tobytes()
-        for word, (stem, rest) in parts.items():
-            self.kept[word] = self.kept[stem] + self.kept[rest]
+        """Encode words not met before.  Plain ones need no normalising and no
+        cutting, so they go straight to the tokenizer's model."""
+        plain = [w for w in words if w.isalpha() and w.islower() and max(w) < _COMBINING]
+        for word in plain:
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(_SPELLED)
+            self.kept[word] = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        others = list(words.difference(plain))
+        for word, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.kept[word] = array("I", coded.ids).tobytes()
 
 
 @cache
