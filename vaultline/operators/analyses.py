@@ -493,3 +493,55 @@ def reconcile_fact_to_landing(fact: DataFrame, bridge: DataFrame, raw_lines: Dat
     )
     return both.select("fact_gmv", "bridge_gmv", "lines_gmv", "fact_units", "lines_units", balanced.alias("balanced"))
 
+
+# --- months as they closed ------------------------------------------------------------
+
+
+def sales_at_month_close(sat_order: DataFrame, stg_lines: DataFrame) -> DataFrame:
+    """Orders, GMV and units per order month, currency and status: as known from
+    the extracts up to the month's last day, and as known now.
+
+    An order's version belongs to one month, that of its order date, so it is
+    checked against that month's close alone and nothing is computed per month.
+    """
+    attributes = F.struct("hd_order_details", "placed_at", "ds", "country", "currency", "total", "status")
+    loaded = F.to_date("load_datetime")
+    following = F.lead("_loaded").over(Window.partitionBy("hk_order").orderBy("_loaded"))
+    close = F.last_day("ds")
+    versions = (
+        sat_order.groupBy("hk_order", loaded.alias("_loaded"))
+        .agg(F.max(attributes).alias("_state"))
+        .withColumn("_next", following)
+        .select("hk_order", "_loaded", "_next", "_state.ds", "_state.currency", "_state.status")
+        .withColumn("_now", F.col("_next").isNull())
+        .withColumn("_at_close", (F.col("_loaded") <= close) & (F.col("_now") | (F.col("_next") > close)))
+        .filter(F.col("ds").isNotNull() & (F.col("_now") | F.col("_at_close")))
+    )
+    lines = stg_lines.groupBy("hk_order", F.to_date("load_datetime").alias("_landed")).agg(
+        F.sum("line_total").alias("_gmv"), F.sum("qty").alias("_units")
+    )
+    in_time = F.col("_at_close") & (F.col("_landed") <= close)
+    per_order = (
+        versions.join(lines, "hk_order")
+        .groupBy("hk_order", "_loaded", F.trunc("ds", "month").alias("month"), "currency", "status")
+        .agg(
+            *(
+                total
+                for name, counts in (("at_close", in_time), ("now", F.col("_now")))
+                for total in (
+                    F.max(counts.cast("int")).alias(f"orders_{name}"),
+                    F.sum(F.when(counts, F.col("_gmv"))).alias(f"gmv_{name}"),
+                    F.sum(F.when(counts, F.col("_units"))).alias(f"units_{name}"),
+                )
+            )
+        )
+        .filter("orders_at_close + orders_now > 0")
+    )
+    types = {"orders": "bigint", "gmv": "decimal(38,4)", "units": "bigint"}
+    return per_order.groupBy("month", "currency", "status").agg(
+        *(
+            F.coalesce(F.sum(f"{measure}_{name}"), F.lit(0)).cast(kind).alias(f"{measure}_{name}")
+            for name in ("at_close", "now")
+            for measure, kind in types.items()
+        )
+    )

@@ -93,6 +93,22 @@ def current_order_state(hub: DataFrame, sat: DataFrame) -> DataFrame:
     return cur.select("hk_order", "order_id", *ORDER_PAYLOAD, F.col("_sat_load").alias("last_updated_at"))
 
 
+def latest_orders(sat: DataFrame) -> DataFrame:
+    """The latest attributes of each order that its lines are shown with."""
+    rows = sat.select("hk_order", "hd_order_details", *ORDER_PAYLOAD, LOAD_TIME)
+    return latest_satellite_rows(rows, "hk_order", "hd_order_details", ORDER_PAYLOAD).select(
+        "hk_order", "placed_at", "ds", "country", "currency", "status"
+    )
+
+
+def latest_products(sat: DataFrame) -> DataFrame:
+    """The latest attributes of each product that its lines are shown with."""
+    rows = sat.select("hk_product", "hd_product_details", *PRODUCT_PAYLOAD, LOAD_TIME)
+    return latest_satellite_rows(rows, "hk_product", "hd_product_details", PRODUCT_PAYLOAD).select(
+        "hk_product", "sku", F.col("name").alias("product_name"), "category"
+    )
+
+
 def bridge_order_lines(
     link: DataFrame, sat_order: DataFrame, sat_product: DataFrame, stg_lines: DataFrame
 ) -> DataFrame:
@@ -104,26 +120,14 @@ def bridge_order_lines(
     products, not by order volume), so adaptive execution turns that join into
     a broadcast once it has seen its size.
     """
-    order_latest = latest_satellite_rows(
-        sat_order.select("hk_order", "hd_order_details", *ORDER_PAYLOAD, LOAD_TIME),
-        "hk_order",
-        "hd_order_details",
-        ORDER_PAYLOAD,
-    ).select("hk_order", "placed_at", "ds", "country", "currency", "status")
-    product_latest = latest_satellite_rows(
-        sat_product.select("hk_product", "hd_product_details", *PRODUCT_PAYLOAD, LOAD_TIME),
-        "hk_product",
-        "hd_product_details",
-        PRODUCT_PAYLOAD,
-    ).select("hk_product", "sku", F.col("name").alias("product_name"), "category")
     lines = stg_lines.select(
         "hk_link_order_product", "qty", F.col("unit_price").alias("line_unit_price"), "line_total"
     )
     return (
         link.select("hk_link_order_product", "hk_order", "hk_product")
         .join(lines, "hk_link_order_product", "left")
-        .join(order_latest, "hk_order", "left")
-        .join(product_latest, "hk_product", "left")
+        .join(latest_orders(sat_order), "hk_order", "left")
+        .join(latest_products(sat_product), "hk_product", "left")
         .select(
             "hk_link_order_product",
             "hk_order",

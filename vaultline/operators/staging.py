@@ -86,11 +86,12 @@ def stage_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_order_lines(raw: DataFrame) -> DataFrame:
+def stage_order_lines(raw: DataFrame, *others: str) -> DataFrame:
     """Order lines with the exact line total and the order, product and
-    order-product hash keys."""
+    order-product hash keys, and the columns ``others`` as they are."""
     c = F.col
     return raw.select(
+        *others,
         c("order_id"),
         c("product_id"),
         c("qty").cast("int").alias("qty"),

@@ -17,6 +17,8 @@ CUSTOMERS = "landing_customers"
 PRODUCTS = "landing_products"
 ORDERS = "landing_orders"
 ORDER_LINES = "landing_order_lines"
+# The order system's own export of the lines, numbered; not part of the warehouse load.
+ORDER_ITEMS = "landing_order_items"
 LANDING_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES)
 
 MONEY = T.DecimalType(18, 2)
@@ -66,6 +68,16 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("extract_date", T.DateType()),
         ]
     ),
+    ORDER_ITEMS: T.StructType(
+        [
+            T.StructField("line_id", T.LongType()),
+            T.StructField("order_id", T.StringType()),
+            T.StructField("product_id", T.StringType()),
+            T.StructField("qty", T.IntegerType()),
+            T.StructField("unit_price", MONEY),
+            T.StructField("extract_date", T.DateType()),
+        ]
+    ),
 }
 
 
