@@ -61,6 +61,13 @@ def latest_change_hash(stored: DataFrame, hk: str, hd: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def stored_for(existing: DataFrame, batch: DataFrame, hk: str) -> DataFrame:
+    """The stored rows whose key the batch holds.  A batch is small beside the
+    history, so adaptive execution broadcasts its keys and the history is
+    filtered where it is read instead of being shuffled."""
+    return existing.join(batch.select(hk).distinct(), hk, "left_semi")
+
+
 def load_hub(stage: DataFrame, hk: str, business_keys: Sequence[str], existing: DataFrame | None = None) -> DataFrame:
     """Rows a batch adds to a hub: one per distinct (hash key, raw business
     key) whose hash key is not stored yet.  Several raw spellings of one new
@@ -70,7 +77,7 @@ def load_hub(stage: DataFrame, hk: str, business_keys: Sequence[str], existing:
     # than a string aggregate (which would force a sort-based aggregation).
     delta = stage.groupBy(*cols, RECORD_SOURCE).agg(F.min(LOAD_TIME).alias(LOAD_TIME))
     if existing is not None:
-        delta = delta.join(existing.select(hk), hk, "left_anti")
+        delta = delta.join(stored_for(existing.select(hk), stage, hk), hk, "left_anti")
     return delta.select(*cols, LOAD_TIME, RECORD_SOURCE)
 
 
@@ -96,7 +103,7 @@ def load_satellite(
     cols = [hk, hd, *payload, LOAD_TIME, RECORD_SOURCE]
     if existing is None:
         return stage.select(*cols)
-    latest = latest_change_hash(existing, hk, hd)
+    latest = latest_change_hash(stored_for(existing.select(hk, hd, LOAD_TIME), stage, hk), hk, hd)
     return (
         stage.join(latest, hk, "left")
         .filter(F.col("_latest_hd").isNull() | (F.col(hd) != F.col("_latest_hd")))

@@ -225,7 +225,7 @@ class VaultRuns:
         return {n: df.filter(F.col("extract_date") == F.lit(day)) for n, df in self.raw.items()}
 
     def _marker(self, load_time: dt.datetime, state: str) -> str:
-        return f"{self.store.root}/_runs/{load_time.date().isoformat()}.{state}"
+        return f"{self.store.root}/_runs/{load_time:%Y-%m-%dT%H-%M-%S.%f}.{state}"
 
     def snapshot(self) -> DataFrame:
         """The stored snapshot: closed versions plus the newest open set."""
@@ -243,11 +243,10 @@ class VaultRuns:
     def _open_versions(self, before: dt.datetime | None) -> DataFrame | None:
         """Open versions as stored by the newest batch older than ``before``."""
         schema = T.StructType([*self.schemas["snapshot_customers"].fields, T.StructField("_batch", T.TimestampNTZType())])
-        df = self.store.read_history(SNAPSHOTS, SNAPSHOT_OPEN, schema, before)
-        if df is None:
+        newest = self.store.max_batch(SNAPSHOTS, SNAPSHOT_OPEN, schema, before)
+        if newest is None:
             return None
-        newest = df.agg(F.max("_batch").alias("_newest"))
-        return df.join(F.broadcast(newest), F.col("_batch") == F.col("_newest")).drop("_batch", "_newest")
+        return self.store.read_history(SNAPSHOTS, SNAPSHOT_OPEN, schema, only=newest).drop("_batch")
 
     def stored_max_load_time(self) -> dt.datetime | None:
         """The newest load time stored in any raw vault table."""
@@ -455,14 +454,8 @@ class VaultRuns:
         staged = STAGERS[stage_name](corrected_raw).withColumn(LOAD_TIME, timestamp_literal(load_time))
         older = self.store.read_history(RAW_VAULT, table, self.schemas[table], before=load_time)
         delta = load_satellite(staged, hk, hd, payload, older)
-        current = self.store.read_history(RAW_VAULT, table, self.schemas[table])
-        kept = (
-            current.filter(F.col(LOAD_TIME) == timestamp_literal(load_time)).join(
-                staged.select(hk).distinct(), hk, "left_anti"
-            )
-            if current is not None
-            else None
-        )
+        current = self.store.read_history(RAW_VAULT, table, self.schemas[table], only=load_time)
+        kept = None if current is None else current.join(staged.select(hk).distinct(), hk, "left_anti")
         new_rows = delta if kept is None else kept.unionByName(delta)
         # The partition being replaced is also read above: cut the lineage by
         # checkpointing to the shared checkpoint folder before overwriting.

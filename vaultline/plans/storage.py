@@ -44,6 +44,11 @@ def _batch_text(ts: dt.datetime | dt.date) -> str:
     return f"{moment:%Y-%m-%dT%H-%M-%S}{fraction}"
 
 
+def _batch_time(text: str) -> dt.datetime:
+    """The load time that a folder name of :func:`_batch_text` stands for."""
+    return dt.datetime.strptime(text if "." in text else f"{text}.0", "%Y-%m-%dT%H-%M-%S.%f")
+
+
 def _batch_column(ts_col: str) -> Column:
     """The same name from a column of times."""
     return F.translate(F.col(ts_col).cast("timestamp_ntz").cast("string"), " :", "T-")
@@ -140,10 +145,11 @@ class WarehouseStore:
         name: str,
         schema: T.StructType,
         before: dt.datetime | None = None,
+        only: dt.datetime | None = None,
     ) -> DataFrame | None:
         """A partitioned history table with its declared schema (the partition
-        column dropped), optionally only the batches loaded before ``before``.
-        None when the table does not exist yet."""
+        column dropped), optionally just the batches loaded before ``before``,
+        or the one loaded at ``only``.  None when the table does not exist yet."""
         if not self.exists(layer, name):
             return None
         full = T.StructType([*schema.fields, T.StructField(PARTITION, T.StringType())])
@@ -152,6 +158,8 @@ class WarehouseStore:
         )
         if before is not None:
             df = df.filter(F.col(PARTITION) < F.lit(_batch_text(before)))
+        if only is not None:
+            df = df.filter(F.col(PARTITION) == F.lit(_batch_text(only)))
         return df.drop(PARTITION)
 
     def write_batch(self, df: DataFrame, layer: str, name: str, batch: dt.datetime) -> int:
@@ -191,12 +199,24 @@ class WarehouseStore:
             T.StructType([T.StructField(ts_col, T.TimestampNTZType()), T.StructField("rows", T.LongType())]),
         )
 
-    def max_batch(self, layer: str, name: str, schema: T.StructType) -> dt.datetime | None:
-        """The newest load time stored in a history table."""
-        df = self.read_history(layer, name, schema)
-        if df is None:
+    def max_batch(
+        self, layer: str, name: str, schema: T.StructType, before: dt.datetime | None = None
+    ) -> dt.datetime | None:
+        """The newest load time that a history table holds rows of, optionally
+        older than ``before``.
+
+        Taken from the folder names; only a batch that stored nothing makes it
+        look at the next older one.
+        """
+        if not self.exists(layer, name):
             return None
-        return df.agg(F.max(LOAD_TIME)).first()[0]
+        fs, folder = _hadoop_path(self.spark, self.table_path(layer, name))
+        names = (entry.getPath().getName() for entry in fs.listStatus(folder))
+        times = sorted(_batch_time(n.partition("=")[2]) for n in names if n.startswith(f"{PARTITION}="))
+        for time in reversed(times):
+            if (before is None or time < before) and not self.read_history(layer, name, schema, only=time).isEmpty():
+                return time
+        return None
 
 
 def with_column_docs(df: DataFrame, docs: Mapping[str, str]) -> DataFrame:
