@@ -200,6 +200,10 @@ class StoredWarehouse(Warehouse):
     def sat_product_details(self) -> DataFrame:
         return self._stored("sat_product_details")
 
+    @cached_property
+    def fct_orders_daily(self) -> DataFrame:
+        return marts.fct_orders_daily(self.bridge_order_lines, self.run_ts)
+
 
 class VaultRuns:
     """Runs of the sales warehouse against one store.

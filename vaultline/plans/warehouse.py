@@ -152,7 +152,10 @@ class Warehouse:
 
     @cached_property
     def fct_orders_daily(self) -> DataFrame:
-        return marts.fct_orders_daily(self.bridge_order_lines, self.run_ts)
+        # Every link here comes from a line, so the lines alone give the bridge's
+        # rows, without the joins to links and products that the fact has no use for.
+        lines = self.stg_order_lines.join(marts.latest_orders(self.sat_order_details), "hk_order", "left")
+        return marts.fct_orders_daily(lines, self.run_ts)
 
     @cached_property
     def dim_date(self) -> DataFrame:
