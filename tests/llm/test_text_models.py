@@ -9,10 +9,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from vaultline.llm import jobs, neighbours, packing, personal_data, quality, sentence_pieces, token_files, toxicity
+from vaultline.llm import jobs, neighbours, packing, personal_data, quality, sentence_pieces, token_files, toxicity, word_tokens
 
 ODD = [
     None, "", " ", "\n\n", "two  spaces ", "<|endoftext|>, <|ENDOFTEXT|>", "It's I'LL, a'", "é ́a É́A, Éa,",
@@ -69,6 +70,19 @@ def test_limits_waste_least():
     assert packing.best_limits(np.zeros(5, int), 3) == []
 
 
+def test_known_words_encode_like_the_library():
+    from tokenizers import Tokenizer
+
+    # Made up for the test: pieces where case, accents and punctuation interact.
+    pieces = ["don't", "'S", ".'t", "''", "É", "e\u0301", "\u0301", "İ", "ΑΣ", "ſ", "9½", "|", " | ", "<|endoftext|>", "<|",
+              "한", "\u1112\u1161", "\u00a0", "\u0085", "\x0b", "\x1c", " ", "\n", "…", "😀", "中文", "Ñandú", "a", "B."]
+    draw = random.Random(7)
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(5000)]
+    library = Tokenizer.from_file(jobs.word_tokenizer())
+    want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert word_tokens.WordTokens(jobs.word_tokenizer()).encode(pa.array(texts)).to_pylist() == want
+
+
 def test_packing_keeps_every_token_within_budget(spark, monkeypatch):
     monkeypatch.setattr(packing, "SEQUENCES_PER_SHARD", 7)
     lengths = {i: (i * 37) % 250 for i in range(200)}
