@@ -145,6 +145,34 @@ def test_personal_data_in_other_forms_is_found_and_redacted(spark):
     }
 
 
+def test_numbers_side_by_side_are_all_redacted():
+    draw = random.Random(3)
+
+    # Card, phone and address numbers are made up for the test.
+    def card() -> str:
+        start = str(draw.randrange(10**14, 10**15))
+        return next(start + d for d in "0123456789" if personal_data.passes_luhn(start + d))
+
+    def phone() -> str:
+        return f"+1 ({draw.randrange(200, 999)}) 555-{draw.randrange(1000, 9999)}"
+
+    texts = []
+    for i in range(300):
+        texts.append(f"paid by card {card()} on day {i}")
+        texts.append(f"call {phone()} today, item {i}")
+        texts.append(f"host 10.{i % 200}.{i % 90}.7 has order {draw.randrange(10**15, 10**16)}")
+    model = personal_data.train(texts)
+    for numbers, clean in [
+        (f"{card()} {card()}", "<card> <card>"),
+        (f"{phone()} 190.137.223.204", "<phone> <ip>"),
+        (f"{phone()} {card()}", "<phone> <card>"),
+    ]:
+        text = f"noted {numbers} for later"
+        assert personal_data.redact(text, model.find(text)) == f"noted {clean} for later"
+    years = " ".join(str(draw.randrange(1900, 2030)) for _ in range(300))
+    assert model.find(years) == []
+
+
 def held_out_accuracy(scores, labels, label: str, fold, threshold: float) -> float:
     right = (F.col("score") >= threshold).cast("int") == F.col(label)
     return scores.join(labels.filter(fold), "doc_id").agg(F.avg(right.cast("int"))).first()[0]

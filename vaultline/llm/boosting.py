@@ -41,17 +41,19 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 60, rate: float = 0.2,
     model = BoostedTrees(float(np.log(share / (1 - share))))
     limits = [(f, v) for f in range(x.shape[1]) for v in np.unique(np.quantile(x[:, f], np.linspace(0, 1, 17)[:-1]))]
     above = np.array([x[:, f] > v for f, v in limits])
+    passed, rows = above.astype(np.float32), np.arange(len(x))
     total = np.full(len(x), model.start)
     for _ in range(trees):
         p = sigmoid(total)
         slope, curve = y - p, p * (1 - p)
         place, tests = np.zeros(len(x), np.int64), []
         for level in range(DEPTH):
-            size = 2 ** (level + 1)
-            gains = []
-            for side in above:
-                leaf = place * 2 + side
-                gains.append((np.bincount(leaf, slope, size) ** 2 / (np.bincount(leaf, curve, size) + penalty)).sum())
+            # Sums of slopes and curves in each leaf, on both sides of every limit.
+            sums = np.zeros((len(x), 2, 2**level), np.float32)
+            sums[rows, 0, place], sums[rows, 1, place] = slope, curve
+            high = (passed @ sums.reshape(len(x), -1)).reshape(-1, 2, 2**level)
+            low = sums.sum(0, dtype=np.float64) - high
+            gains = sum((side[:, 0] ** 2 / (np.maximum(side[:, 1], 0) + penalty)).sum(1) for side in (high, low))
             best = int(np.argmax(gains))
             tests.append(limits[best])
             place = place * 2 + above[best]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from random import Random
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,9 @@ KINDS = ("email", "ip", "card", "phone")
 TRAINING_DOCUMENTS = 10_000
 TRAINING_CHARS = 20_000
 PRECISION = 0.98
+TREES = 200
+# How many numbers found in training are also shown next to others.
+NUMBERS_IN_ROWS = 1_000
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
@@ -32,12 +36,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
-# Candidates: an address whose signs may be spelled out, and any longer run of
-# digit groups.
+# Candidates: an address whose signs may be spelled out, and groups of digits
+# within a run of them.
 _SPELLED = re.compile(
     r"(?<![\w.%+-])[\w.%+-]{1,64}+ ?(?:@|[(\[](?:at|AT)[)\]]) ?[\w-]{1,64}+(?: ?(?:\.|[(\[](?:dot|DOT)[)\]]) ?[\w-]{1,64}+)+"
 )
-_NUMBER = re.compile(r"(?<![\w.+])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,24}+(?!\w)")
+_NUMBERS = re.compile(r"(?<![\w.+])[+(]?[0-9]++(?!\w)(?:[ ()./-]{1,2}[0-9]++(?!\w))*+")
+_GROUP = re.compile(r"[+(]?([0-9]+)")
 _HINTS = re.compile(r"mail|contact|phone|tel|call|mobile|fax|card|visa|pay|account|ip\b|server|host|address", re.IGNORECASE)
 
 
@@ -85,27 +90,57 @@ def strict_spans(text: str) -> list[Span]:
     return found
 
 
+def _numbers(text: str, start: int, end: int) -> Iterator[Span]:
+    """Every series of neighbouring digit groups between two positions that is
+    as long as a number of its kind."""
+    groups = [(m.start(), m.end(), len(m[1])) for m in _GROUP.finditer(text, start, end)]
+    for first, (begin, _, _) in enumerate(groups):
+        most = 17 if text.startswith("00", begin) else 15
+        digits = longest = 0
+        for number, (_, stop, size) in enumerate(groups[first : first + 19], 1):
+            digits, longest = digits + size, max(longest, size)
+            if digits > 19:
+                break
+            if number == 4 and longest <= 3:
+                yield Span("ip", begin, stop)
+            if digits >= 13:
+                yield Span("card", begin, stop)
+            if 7 <= digits <= most:
+                yield Span("phone", begin, stop)
+
+
 def candidates(text: str) -> list[Span]:
-    """High-recall proposals; a digit run is proposed for several kinds."""
+    """High-recall proposals.  They overlap: numbers may stand side by side, and
+    the same digits may be of several kinds."""
     found = []
     if "@" in text or "(at)" in text.lower() or "[at]" in text.lower():
         found += [Span("email", *m.span()) for m in _SPELLED.finditer(text)]
-    for m in _NUMBER.finditer(text):
-        found += [Span(kind, *m.span()) for kind in KINDS[1:]]
+    for m in _NUMBERS.finditer(text):
+        if m.end() - m.start() >= 7:
+            found += _numbers(text, *m.span())
     return found
 
 
+def _is_card(text: str) -> bool:
+    return 13 <= len(digits := _digits(text)) <= 19 and passes_luhn(digits)
+
+
 def features(text: str, span: Span) -> list[float]:
     """Format of a candidate and words around it."""
     body = text[span.start : span.end]
     digits, groups = _digits(body), re.findall(r"\d+", body)
-    around = text[max(0, span.start - 40) : span.start] + " " + text[span.end : span.end + 20]
+    left, right = text[max(0, span.start - 40) : span.start], text[span.end : span.end + 20]
+    around, size = left + " " + right, len(body) + 1
     return [
         KINDS.index(span.kind),
         len(digits),
         len(groups),
         max(map(len, groups), default=0),
         min(map(len, groups), default=0),
+        len(groups[0]) if groups else 0,
+        len(groups[-1]) if groups else 0,
+        # A card in one piece or in fours.
+        span.kind == "card" and _is_card(body) and all(len(g) == 4 for g in groups[:-1]),
         body.count("."),
         body.count(" "),
         body.count("-"),
@@ -113,10 +148,13 @@ def features(text: str, span: Span) -> list[float]:
         body.startswith(("+", "00")),
         "@" in body,
         sum(c.isalpha() for c in body),
-        13 <= len(digits) <= 19 and passes_luhn(digits),
+        _is_card(body),
         len(groups) == 4 and all(len(g) <= 3 and int(g) <= 255 for g in groups),
         len(_HINTS.findall(around)),
         sum(c.isdigit() for c in around),
+        len(re.findall(r"\d+", around)),
+        # Whether a list of cards goes on before or after this one.
+        _is_card(left[-size:]) + _is_card(text[span.end : span.end + size]) if len(digits) >= 13 else 0,
     ]
 
 
@@ -129,7 +167,7 @@ class SpanModel:
 
     def extra(self, text: str, strict: list[Span]) -> list[Span]:
         """Accepted candidates that touch neither a strict span nor each other,
-        the likeliest first."""
+        the likeliest first and the longest of equals."""
         taken = {i for s in strict for i in range(s.start, s.end)}
         free = [c for c in candidates(text) if taken.isdisjoint(range(c.start, c.end))]
         if not free:
@@ -137,7 +175,7 @@ class SpanModel:
         chances = self.trees.predict(np.array([features(text, c) for c in free], float))
         added: list[Span] = []
         places: set[int] = set()
-        for chance, span in sorted(zip(chances.tolist(), free, strict=True), key=lambda x: (-x[0], x[1])):
+        for chance, span in sorted(zip(chances.tolist(), free, strict=True), key=lambda x: (-x[0], x[1].start - x[1].end, x[1])):
             covered = range(span.start, span.end)
             if chance >= self.thresholds[span.kind] and places.isdisjoint(covered):
                 places.update(covered)
@@ -159,21 +197,40 @@ def rewritten(kind: str, body: str) -> list[str]:
         return [f"{name} (at) {host}", f"{name}[at]{host.replace('.', '[dot]')}", body]
     digits = _digits(body)
     if kind == "card":
-        return [".".join(digits[i : i + 4] for i in range(0, len(digits), 4)), digits]
+        groups = [digits[i : i + 4] for i in range(0, len(digits), 4)]
+        return [".".join(groups), " ".join(groups), digits]
     if kind == "phone":
         return [f"00{digits}", f"({digits[:3]}) {digits[3:6]}-{digits[6:]}", body]
     return [body]
 
 
+def side_by_side(before: str, numbers: list[tuple[str, str]], after: str) -> Iterator[tuple[list[float], bool]]:
+    """Features of all candidates in a row of numbers, each given with its kind,
+    and whether they are one of these."""
+    text, right = before, set()
+    for kind, body in numbers:
+        right.add(Span(kind, len(text), len(text) + len(body)))
+        text += body + " "
+    end = len(text) - 1
+    text = text[:-1] + after
+    for c in candidates(text):
+        if c.start < end and c.end > len(before):
+            yield features(text, c), c in right
+
+
 def train(texts: list[str]) -> SpanModel:
     """Learn from the texts' own strict spans.
 
-    Strict spans, also rewritten in other common ways, are what to find.  The
-    other kinds proposed for them, and candidates elsewhere, are what to leave.
+    Strict spans, also rewritten in other common ways or put next to each other,
+    are what to find.  The other kinds and extents proposed for them, their
+    digits as part of a row of figures, and candidates elsewhere are what to
+    leave.  Candidates elsewhere that would be strict spans if they stood alone
+    teach nothing, as only their neighbours hid them.
     Every third text sets the thresholds: the lowest probability at which the
     accepted candidates are right often enough.
     """
     rows: list[tuple[list[float], bool, bool]] = []
+    random, last, shown = Random(7), {}, 0
     for number, text in enumerate(texts):
         strict = strict_spans(text)
         held = number % 3 == 2
@@ -183,15 +240,33 @@ def train(texts: list[str]) -> SpanModel:
                 whole, start = before + body + after, len(before)
                 for kind in KINDS if span.kind != "email" else ("email",):
                     rows.append((features(whole, Span(kind, start, start + len(body))), kind == span.kind, held))
+            if span.kind == "email" or shown == NUMBERS_IN_ROWS:
+                continue
+            shown += 1
+            last[span.kind] = rewritten(span.kind, text[span.start : span.end])
+            if span.kind == "card":
+                digits = _digits(text[span.start : span.end])
+                for width in ((4, 4), (1, 5)):
+                    figures = [str(random.randrange(10 ** random.randint(*width))).zfill(width[0]) for _ in range(16)]
+                    cut = re.findall(r"\d{1,%d}" % random.randint(*width), digits)
+                    whole = " ".join(figures[:8] + cut + figures[8:])
+                    start = len(" ".join(figures[:8])) + 1
+                    rows.append((features(whole, Span("card", start, start + len(" ".join(cut)))), False, held))
+            for kind in last:
+                kinds = random.sample([span.kind, kind, kind], random.choice((2, 3)))
+                style = random.randrange(3)
+                row = [(k, last[k][style % len(last[k])]) for k in kinds]
+                rows += [(*example, held) for example in side_by_side(before, row, after)]
         taken = {i for s in strict for i in range(s.start, s.end)}
         for c in candidates(text):
-            if taken.isdisjoint(range(c.start, c.end)):
+            body = text[c.start : c.end]
+            if taken.isdisjoint(range(c.start, c.end)) and Span(c.kind, 0, len(body)) not in strict_spans(body):
                 rows.append((features(text, c), False, held))
     if not any(y for _, y, _ in rows):
         return SpanModel(BoostedTrees(-30.0), dict.fromkeys(KINDS, 1.0))
     x, y, held = (np.array(c) for c in zip(*rows, strict=True))
     x, y = x.astype(float), y.astype(float)
-    trees = fit_trees(x[~held], y[~held]) if (~held).any() else fit_trees(x, y)
+    trees = fit_trees(x[~held], y[~held], TREES) if (~held).any() else fit_trees(x, y, TREES)
     chances, thresholds = trees.predict(x), {}
     for number, kind in enumerate(KINDS):
         own = held & (x[:, 0] == number)
