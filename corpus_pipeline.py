@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, with ``docs`` shaped like the table
 ``documents``, and returns what it keeps in the same columns; the last returns
-packed sequences.  ``sf_dir`` is the data folder, which also holds ``labels``.
+packed sequences with their token ids.  ``sf_dir`` is the data folder, which also holds ``labels``.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training batch of every token sequence."""
-    return packing.pack(packing.token_lengths(docs, word_tokenizer()))
+    """Every token sequence with its ids and its place in a training batch."""
+    return packing.pack_tokens(docs, word_tokenizer(), end_id=1)
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vaultline.llm import jobs, neighbours, packing, personal_data, quality, sentence_pieces, token_files, toxicity, word_tokens
 
 ODD = [
@@ -103,6 +104,32 @@ def test_packing_keeps_every_token_within_budget(spark, monkeypatch):
     assert packing.pack(table.limit(0)).count() == 0
 
 
+def test_packed_sequences_hold_the_token_ids(docs):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(jobs.word_tokenizer())
+    found: dict[int, list] = {}
+    for r in packing.pack_tokens(docs, jobs.word_tokenizer(), end_id=1, max_length=100).collect():
+        assert len(r.tokens) == r.n_tokens <= r.padded_length and r.first_token == 100 * r.part
+        found.setdefault(r.doc_id, []).append((r.part, r.tokens))
+    got = {i: [t for _, tokens in sorted(parts) for t in tokens] for i, parts in found.items()}
+    assert got == {3 * i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(ODD)}
+
+
+def test_pipeline_returns_redacted_token_ids(spark, data_dir):
+    from tokenizers import Tokenizer
+
+    # The address and the text around it are made up for the test.
+    text = "Please write to ann.lee@mail.example.com about the order."
+    docs = spark.createDataFrame([(1, text, "en", "web", len(text))], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    folder = os.path.join(data_dir, "sf0.001")
+    stages = dict(corpus_pipeline.STAGES)
+    packed = stages["packing"](spark, stages["personal data"](spark, docs, folder), folder).collect()
+    clean = "Please write to <email> about the order."
+    ids = Tokenizer.from_file(jobs.word_tokenizer()).encode(clean, add_special_tokens=False).ids
+    assert [r.tokens for r in packed] == [[*ids, 1]]
+
+
 def test_strict_personal_data_equals_plain_patterns(docs):
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",

@@ -68,6 +68,41 @@ def token_lengths(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     )
 
 
+def _sequences(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, max_length: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ids = word_tokens(tokenizer_file).encode(batch.column("text"))
+        ends = ids.offsets.to_numpy()[1:]
+        tokens = np.insert(ids.flatten().to_numpy(), ends, end_id)
+        sizes = np.diff(ids.offsets.to_numpy()).astype(np.int64) + 1
+        parts = -(-sizes // max_length)
+        row = np.repeat(np.arange(len(sizes)), parts)
+        part = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
+        starts = (np.cumsum(sizes) - sizes)[row] + part * max_length
+        sequences = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(tokens)].astype(np.int32)), pa.array(tokens))
+        yield pa.record_batch(
+            [batch.column("doc_id").cast(pa.int64()).take(pa.array(row)), pa.array(part.astype(np.int32)), pa.array(sizes[row]), sequences],
+            ["doc_id", "part", "n_tokens", "tokens"],
+        )
+
+
+def pack_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 2048) -> DataFrame:
+    """Encode every whole text, end it with ``end_id``, and pack the ids.
+
+    Takes ``doc_id`` (unique, not NULL) and ``text``.  Returns the rows of
+    ``pack`` with each sequence's ids in ``tokens``, so batches can be filled
+    without the texts.
+    """
+    encoded = docs.select("doc_id", "text").mapInArrow(
+        lambda b: _sequences(b, tokenizer_file, end_id, max_length),
+        "doc_id bigint, part int, n_tokens bigint, tokens array<int>",
+    )
+    sequences = stored(encoded, "packing-tokens")
+    places = pack(sequences.filter("part = 0").select("doc_id", "n_tokens"), max_length)
+    return places.join(sequences.drop("n_tokens"), ["doc_id", "part"]).select(*places.columns, "tokens")
+
+
 def pack(lengths: DataFrame, max_length: int = 2048, buckets: int = 16, batch_tokens: int = 65_536) -> DataFrame:
     """Assign every token of every document to a batch.
 
