@@ -243,3 +243,19 @@ def test_neighbours(spark):
         hits += len(set(np.lexsort((np.arange(3_000), -likeness))[:5].tolist()) & set(ranked.values()))
     assert hits / len(found) >= 0.9
     assert neighbours.nearest(table.filter("vec_id >= 9000"), table).count() == 0
+
+
+def test_lonely_vectors_find_enough_neighbours(spark):
+    draw = np.random.default_rng(2)
+    centres = 5 * np.eye(16)[:12]
+    data = centres[draw.integers(0, 12, 600)] + 0.05 * draw.standard_normal((600, 16))
+    data[:200] = data[0]  # copies hold a third of the rows
+    data[596:] = -5 * np.eye(16)[12:]  # each far from everything else
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(data.tolist())], "vec_id bigint, embedding array<float>")
+    lists = neighbours.train_lists(table, 600, 5, 0.95)
+    assert len(np.unique(lists.centroids.round(9), axis=0)) == len(lists.centroids)
+    found = neighbours.nearest(table, table.filter("vec_id % 50 = 0 or vec_id >= 596"), k=5, recall=0.5)
+    counts = {r.query_id: r["count"] for r in found.groupBy("query_id").count().collect()}
+    assert counts == dict.fromkeys([*range(0, 600, 50), *range(596, 600)], 5)
+    few = table.filter("vec_id >= 596")
+    assert neighbours.nearest(few, few, k=5).count() == 4 * 3

@@ -72,32 +72,46 @@ def train_lists(
     vectors: DataFrame, count: int, k: int, recall: float, sample: int = TRAINING_VECTORS, rounds: int = 12
 ) -> Lists:
     """Spherical k-means on at most ``sample`` vectors picked by a hash of their
-    id, with about as many lists as the square root of ``count``."""
+    id, with about as many lists as the square root of ``count``.
+
+    It starts from distinct vectors, and lists that end up empty are dropped, so
+    that copies of a vector don't use up probes.
+    """
     picked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").collect()
     data = _unit(np.array([r.embedding for r in picked], np.float64))
     random = np.random.default_rng(7)
-    lists = max(1, min(MAX_LISTS, len(data), round(math.sqrt(count))))
-    centroids = data[random.choice(len(data), lists, replace=False)]
+    distinct = np.unique(data, axis=0)
+    lists = max(1, min(MAX_LISTS, len(distinct), round(math.sqrt(count))))
+    centroids = distinct[random.choice(len(distinct), lists, replace=False)]
     for _ in range(rounds):
         nearest = (data @ centroids.T).argmax(1)
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, data)
         filled = np.abs(sums).sum(1) > 1e-9
         centroids[filled] = _unit(sums[filled])
+    centroids = centroids[np.unique((data @ centroids.T).argmax(1))]
     rotation, _ = np.linalg.qr(random.standard_normal((data.shape[1], data.shape[1])))
     return Lists(centroids, rotation, probes_needed(data, centroids, k, recall))
 
 
-def _assign(batches: Iterator[pa.RecordBatch], lists: Lists, probes: int) -> Iterator[pa.RecordBatch]:
-    """The ``probes`` closest lists of each vector."""
+def _assign(
+    batches: Iterator[pa.RecordBatch], lists: Lists, probes: int, sizes: np.ndarray | None = None, least: int = 0
+) -> Iterator[pa.RecordBatch]:
+    """The ``probes`` closest lists of each vector, and further ones until they
+    hold ``least`` vectors by the lists' ``sizes``."""
     for batch in batches:
         if not batch.num_rows:
             continue
         data = np.array(batch.column("embedding").to_pylist(), np.float64)
         closeness = _unit(data) @ lists.centroids.T
-        nearest = np.argpartition(-closeness, min(probes, closeness.shape[1]) - 1, axis=1)[:, :probes]
+        if sizes is None:
+            nearest = np.argpartition(-closeness, min(probes, closeness.shape[1]) - 1, axis=1)[:, :probes].tolist()
+        else:
+            order = np.argsort(-closeness, axis=1)
+            short = (np.cumsum(sizes[order], axis=1) < least).sum(1) + 1
+            nearest = [row[: max(probes, n)].tolist() for row, n in zip(order, short.tolist(), strict=True)]
         yield pa.record_batch(
-            [batch.column("vec_id").cast(pa.int64()), batch.column("embedding"), pa.array(nearest.astype(np.int32).tolist(), pa.list_(pa.int32()))],
+            [batch.column("vec_id").cast(pa.int64()), batch.column("embedding"), pa.array(nearest, pa.list_(pa.int32()))],
             ["vec_id", "embedding", "lists"],
         )
 
@@ -137,7 +151,9 @@ FOUND = "query_id bigint, vec_id bigint, score double"
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.95) -> DataFrame:
     """For each query its ``k`` nearest vectors among the lists probed, which
-    are as many as a sample needs to find the share ``recall`` of them.
+    are as many as a sample needs to find the share ``recall`` of them, and more
+    where these hold too few vectors.  Only a table of fewer than ``k`` others
+    gives fewer rows.
 
     Both tables have ``vec_id`` (unique) and ``embedding``, arrays of one
     length; other columns are ignored.  NULL and zero vectors and those with a
@@ -155,8 +171,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
         vectors.mapInArrow(lambda b: _assign(b, lists, 1), near).select("vec_id", "embedding", F.col("lists")[0].alias("list")),
         "neighbour-lists",
     )
+    held = np.zeros(len(lists.centroids), np.int64)
+    for number, size in dealt.groupBy("list").count().collect():  # at most MAX_LISTS rows
+        held[number] = size
+    # One more than k, as a query may meet itself.
     asked = stored(
-        queries.mapInArrow(lambda b: _assign(b, lists, lists.probes), near).select(
+        queries.mapInArrow(lambda b: _assign(b, lists, lists.probes, held, k + 1), near).select(
             F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.explode("lists").alias("list")
         ),
         "neighbour-probes",
