@@ -259,3 +259,28 @@ def test_lonely_vectors_find_enough_neighbours(spark):
     assert counts == dict.fromkeys([*range(0, 600, 50), *range(596, 600)], 5)
     few = table.filter("vec_id >= 596")
     assert neighbours.nearest(few, few, k=5).count() == 4 * 3
+
+
+def test_scan_drops_far_candidates_early():
+    class Rows:
+        """Counts the vectors that are compared in full."""
+
+        read = 0
+
+        def __getitem__(self, rows):
+            self.read += len(rows)
+            return data[rows]
+
+    draw = np.random.default_rng(4)
+    centres = draw.standard_normal((10, 64))
+    data = centres[draw.integers(0, 10, 900)] + 0.5 * draw.standard_normal((900, 64))
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    rotation, _ = np.linalg.qr(draw.standard_normal((64, 64)))
+    turned, ids, rows, hits = np.ascontiguousarray((unit @ rotation).T), np.arange(900), Rows(), 0
+    for query in range(200):
+        found, _ = neighbours.scan(data[query], ids, rows, turned, turned[:, query], query, 5)
+        likeness = unit @ unit[query]
+        likeness[query] = -2
+        hits += len(set(np.argsort(-likeness)[:5].tolist()) & set(found.tolist()))
+    assert rows.read < 200 * 900 / 4
+    assert hits / 1_000 >= 0.95

@@ -25,6 +25,8 @@ TRAINING_VECTORS = 20_000
 MAX_LISTS = 1_024
 COLUMN_BLOCK = 16
 ROW_BLOCK = 1_024
+# Candidates compared in full before the test begins, as a multiple of k.
+FIRST_ROWS = 4
 # Significance of the test: how many deviations a partial distance may exceed
 # its expected share before the candidate is dropped.
 DOUBT = 2.1
@@ -120,13 +122,17 @@ def scan(query: np.ndarray, ids: np.ndarray, data: np.ndarray, turned: np.ndarra
     """The ``k`` candidates of largest cosine with ``query``, and the cosines.
 
     ``data`` holds the original vectors, ``turned`` their rotated unit vectors
-    column by column.
+    column by column.  The first few are compared in full, all others only as
+    far as the test lets them.
     """
     width = len(turned)
     best_ids, best = np.zeros(0, np.int64), np.zeros(0)
     norm = np.sqrt((query * query).sum())
-    for start in range(0, len(ids), ROW_BLOCK):
-        left = np.arange(start, min(start + ROW_BLOCK, len(ids)))
+    start, size = 0, FIRST_ROWS * k
+    while start < len(ids):
+        left = np.arange(start, min(start + size, len(ids)))
+        # Blocks grow, as the nearest found so far soon come closer.
+        start, size = start + size, min(2 * size, ROW_BLOCK)
         left = left[ids[left] != own]
         if len(best) == k:
             reach = max(0.0, 2 - 2 * best[-1])
