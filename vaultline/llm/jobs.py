@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import exact_dedup, neighbours, packing, personal_data, quality, repeats, sentence_pieces, simhash, token_files, toxicity
+from vaultline.llm import (
+    benchmarks,
+    exact_dedup,
+    neighbours,
+    packing,
+    personal_data,
+    phrases,
+    quality,
+    repeats,
+    sentence_pieces,
+    simhash,
+    token_files,
+    toxicity,
+)
 from vaultline.llm.tables import read_table
 from vaultline.session import new_work_dir
 
@@ -109,3 +122,25 @@ def encode_sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     text."""
     docs, model = read_table(spark, folder, "documents"), piece_model()
     return sentence_pieces.round_trips(docs, model)
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that a benchmark item holds in the same order,
+    ten or more in a row, and a digest of those items' ids."""
+    found = benchmarks.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "items",
+    )
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together most."""
+    found = phrases.mine_phrases(read_table(spark, folder, "documents"))
+    short = {"count": "a", "first_count": "l", "rest_count": "r", "n_words": "n"}
+    return found.withColumnsRenamed(short).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
