@@ -19,13 +19,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.llm.tables import stored, text_slices
 
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 # A filter has 2**FILTER_BITS bits, 16 MiB.
 FILTER_BITS = 27
 _BUCKET_BITS = 15  # Spark's bitmap functions use buckets of 2**15 bits
@@ -114,10 +115,11 @@ def _indexes(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Recor
         for lang, (numbers, parts) in open_shards.items():
             ids = np.concatenate(parts)
             sides = PhraseIndex.of(ids, depth).sides
-            row = [lang, int(np.count_nonzero(ids)), " ".join(numbers), sides["before"].tobytes(), sides["after"].tobytes()]
+            row = [lang, int(np.count_nonzero(ids)), " ".join(numbers), *(zstandard.compress(sides[s].tobytes(), 1) for s in ("before", "after"))]
             types = [pa.string(), pa.int64(), pa.string(), pa.binary(), pa.binary()]
             yield pa.record_batch([pa.array([v], t) for v, t in zip(row, types, strict=True)], ["lang", "n_words", "words", "before", "after"])
         open_shards.clear()
+        pa.default_memory_pool().release_unused()
 
     size = 0
     for batch in batches:
@@ -140,9 +142,10 @@ def _bits(hashes: np.ndarray) -> np.ndarray:
 
 
 def _frequent_phrases(shard: dict, filters: list[np.ndarray], length: int) -> Iterator[tuple[Phrases, np.ndarray]]:
-    """Phrases of up to ``length`` words of one shard, and their hashes.  Only
-    phrases whose parts pass the filters of their lengths are extended."""
-    index = PhraseIndex(*(np.frombuffer(shard[side], np.int32) for side in ("before", "after")))
+    """Phrases of up to ``length`` words of one shard that pass the filters, as
+    far as there are any for their length, and so do their parts; and their
+    hashes."""
+    index = PhraseIndex(*(np.frombuffer(zstandard.decompress(shard[side]), np.int32) for side in ("before", "after")))
     salt = xxhash.xxh64_intdigest(shard["lang"])
     codes = np.array([xxhash.xxh64_intdigest(w, seed=salt) for w in shard["words"].split(" ")], np.uint64)
 
@@ -157,12 +160,15 @@ def _frequent_phrases(shard: dict, filters: list[np.ndarray], length: int) -> It
         bits = _bits(hashes(words))
         return (filters[words.shape[1] - 1][bits >> 3] >> (bits & 7) & 1).astype(bool)
 
-    found = index.single_words()
     for size in range(1, length + 1):
-        if size > 1:
+        if size == 1:
+            found = index.single_words()
+        else:
             # Each side in turn, so that either end of a phrase can grow.
-            found = index.extended(found.take(passes(found.words)), "after" if size % 2 == 0 else "before")
+            found = index.extended(found, "after" if size % 2 == 0 else "before")
             found = found.take(passes(found.words[:, 1:]) & passes(found.words[:, :-1]))
+        if size <= len(filters):
+            found = found.take(passes(found.words))
         yield found, hashes(found.words)
 
 
@@ -174,15 +180,16 @@ def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _frequent_filter(indexes: DataFrame, filters: Broadcast, length: int, min_count: int) -> np.ndarray:
     """The filter for phrases of ``length`` words: a bit for each hash whose
-    summed count reaches ``min_count``."""
+    summed count reaches ``min_count``.  Half of a hash is enough here, as exact
+    sums follow for all that passes."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _each_shard(batches):
             *_, (found, hashes) = _frequent_phrases(shard, filters.value, length)
-            yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(found.counts)], ["hash", "n"])
+            yield pa.record_batch([pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(found.counts)], ["hash", "n"])
 
-    sums = indexes.mapInArrow(hashed, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("hash", 64 - FILTER_BITS) + 1
+    sums = indexes.mapInArrow(hashed, "hash int, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    bit = F.shiftrightunsigned("hash", 32 - FILTER_BITS) + 1
     buckets = (
         sums.filter(F.col("n") >= min_count)
         .groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
@@ -200,7 +207,7 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[Data
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     indexes = stored(texts.mapInArrow(lambda b: _indexes(b, max_words), INDEX), "phrase-indexes")
     context, filters = docs.sparkSession.sparkContext, []
-    for length in range(1, max_words):
+    for length in range(1, max_words + 1):
         filters.append(_frequent_filter(indexes, context.broadcast(filters), length, min_count))
     shared = context.broadcast(filters)
 
