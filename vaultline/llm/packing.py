@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.llm.tables import stored
+from vaultline.llm.tables import stored, text_slices
 from vaultline.llm.word_tokens import word_tokens
 
 SEQUENCES_PER_SHARD = 50_000
@@ -53,7 +53,7 @@ def best_limits(counts: np.ndarray, buckets: int) -> list[int]:
 
 
 def _lengths(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in text_slices(whole)):
         offsets = word_tokens(tokenizer_file).encode(batch.column("text")).offsets.to_numpy()
         yield pa.record_batch(
             [batch.column("doc_id").cast(pa.int64()), pa.array(np.diff(offsets).astype(np.int64) + 1)],
@@ -69,9 +69,7 @@ def token_lengths(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def _sequences(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, max_length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (part for whole in batches for part in text_slices(whole)):
         ids = word_tokens(tokenizer_file).encode(batch.column("text"))
         ends = ids.offsets.to_numpy()[1:]
         tokens = np.insert(ids.flatten().to_numpy(), ends, end_id)

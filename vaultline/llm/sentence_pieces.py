@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from vaultline.llm.tables import text_slices
 from vaultline.llm.word_tokens import KnownWords
 
 SPACE = "▁"
@@ -76,10 +77,9 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found = piece_tokens(model_file).encode(batch.column("text"))
-                yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), found], ["doc_id", "pieces"])
+        for batch in (part for whole in batches for part in text_slices(whole)):
+            found = piece_tokens(model_file).encode(batch.column("text"))
+            yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), found], ["doc_id", "pieces"])
 
     return docs.select("doc_id", "text").mapInArrow(ids, "doc_id bigint, pieces array<int>")
 
@@ -103,19 +103,18 @@ def round_trips(docs: DataFrame, model_file: str) -> DataFrame:
     as that sign decodes to a space."""
 
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                tokens, texts = piece_tokens(model_file), pc.fill_null(batch.column("text"), "")
-                ids = tokens.encode(texts)
-                yield pa.record_batch(
-                    [
-                        batch.column("doc_id").cast(pa.int64()),
-                        pc.list_value_length(ids).cast(pa.int64()),
-                        ids,
-                        pc.equal(tokens.decode(ids), texts),
-                    ],
-                    ["doc_id", "n_pieces", "pieces", "restored"],
-                )
+        for batch in (part for whole in batches for part in text_slices(whole)):
+            tokens, texts = piece_tokens(model_file), pc.fill_null(batch.column("text"), "")
+            ids = tokens.encode(texts)
+            yield pa.record_batch(
+                [
+                    batch.column("doc_id").cast(pa.int64()),
+                    pc.list_value_length(ids).cast(pa.int64()),
+                    ids,
+                    pc.equal(tokens.decode(ids), texts),
+                ],
+                ["doc_id", "n_pieces", "pieces", "restored"],
+            )
 
     kept = "doc_id bigint, n_pieces bigint, pieces array<int>, restored boolean"
     return docs.select("doc_id", "text").mapInArrow(checked, kept)

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vaultline.llm.tables import text_slices
 from vaultline.llm.word_tokens import word_tokens
 
 # Parquet writer settings: version 2 pages delta-encode what has no dictionary;
@@ -36,9 +37,7 @@ FILE = "doc_id bigint, shard int, shard_start bigint, n_tokens bigint, tokens ar
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
     shard, start = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (part for whole in batches for part in text_slices(whole)):
         ids = word_tokens(tokenizer_file).encode(batch.column("text"))
         ends = ids.offsets.to_numpy()[1:]
         tokens = np.insert(ids.flatten().to_numpy(), ends, end_id)
