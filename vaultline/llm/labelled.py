@@ -6,24 +6,27 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.llm.tables import hashed_sample
+
 #: Longer texts are left out of training samples, which keeps samples small.
 MAX_TRAINING_CHARS = 50_000
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> list[tuple[str, int]]:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int = MAX_TRAINING_CHARS
+) -> list[tuple[str, int]]:
     """Texts and labels of at most ``per_label`` documents for each of the
     labels 0 and 1, picked by a hash of their id.
 
-    ``labels`` has ``doc_id`` and ``label``; NULL labels, and labels without a
-    document, are left out.
+    ``labels`` has ``doc_id`` and ``label``; NULL labels, labels without a
+    document and texts of more than ``max_chars`` are left out.
     """
-    order = F.xxhash64("doc_id")
-    picked = [labels.filter(F.col("label") == v).orderBy(order, "doc_id").limit(per_label) for v in (0, 1)]
+    picked = [hashed_sample(labels.filter(F.col("label") == v), "doc_id", per_label) for v in (0, 1)]
     chosen = picked[0].union(picked[1]).select("doc_id", "label")
     text = F.coalesce("text", F.lit("")).alias("text")
     rows = (
         docs.select("doc_id", text)
-        .filter(F.length("text") <= MAX_TRAINING_CHARS)
+        .filter(F.length("text") <= max_chars)
         .join(F.broadcast(chosen), "doc_id")
         .orderBy("doc_id")
         .select("text", "label")

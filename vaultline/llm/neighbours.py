@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.llm.tables import stored
+from vaultline.llm.tables import hashed_sample, stored
 
 TRAINING_VECTORS = 20_000
 MAX_LISTS = 1_024
@@ -79,7 +79,7 @@ def train_lists(
     It starts from distinct vectors, and lists that end up empty are dropped, so
     that copies of a vector don't use up probes.
     """
-    picked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").collect()
+    picked = hashed_sample(vectors, "vec_id", sample, count).select("embedding").collect()
     data = _unit(np.array([r.embedding for r in picked], np.float64))
     random = np.random.default_rng(7)
     distinct = np.unique(data, axis=0)

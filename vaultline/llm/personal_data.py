@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.llm.boosting import BoostedTrees, fit_trees
+from vaultline.llm.tables import hashed_sample
 
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_DOCUMENTS = 10_000
@@ -281,7 +282,7 @@ def fit_personal_data(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> S
     """Train on at most ``documents`` texts that hold a digit or an at sign,
     picked by a hash of their id; texts over ``TRAINING_CHARS`` are left out."""
     texts = docs.filter((F.length("text") <= TRAINING_CHARS) & F.col("text").rlike("[0-9@]"))
-    rows = texts.orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(documents).collect()
+    rows = hashed_sample(texts, "doc_id", documents).select("text").collect()
     return train([r.text for r in rows])
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import string
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -132,10 +132,12 @@ def train(texts: list[bytes], labels: np.ndarray, rounds: int = 150, rate: float
 
 def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LineField:
     """Train on at most ``documents`` labelled documents, half of each label if
-    there are enough.  ``labels`` has ``doc_id`` and ``label``, 1 for good."""
+    there are enough.  ``labels`` has ``doc_id`` and ``label``, 1 for good; texts
+    over ``MAX_TRAINING_CHARS`` are only scored.  Without any labelled document,
+    every text scores one half."""
     sample = labelled_sample(docs, labels, documents // 2)
     if not sample:
-        raise ValueError("no labelled document to learn from")
+        return replace(train([b""], np.zeros(1)), calibration=np.zeros(2))
     return train([t.encode() for t, _ in sample], np.array([y for _, y in sample], float))
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultline.session import new_work_dir
 
@@ -29,6 +30,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(rows: DataFrame, key: str, size: int, count: int | None = None) -> DataFrame:
+    """At most ``size`` rows, those with the smallest hashes of ``key``.
+
+    Only rows under a limit worked out from the number of rows (``count``, if
+    known) are sorted, so that tasks together send the driver little more than
+    ``size`` rows, however many tasks there are.
+    """
+    count = rows.count() if count is None else count
+    order = F.xxhash64(key)
+    wanted = size + 10 * size**0.5 + 100
+    if wanted < count:
+        rows = rows.filter(order < int(wanted / count * 2**64) - 2**63)
+    return rows.orderBy(order, key).limit(size)
+
+
 def text_slices(batch: pa.RecordBatch, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in slices of about ``size`` bytes of ``text``, so that
     what is derived from texts stays small as well.  No text is cut: one longer

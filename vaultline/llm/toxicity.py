@@ -114,10 +114,11 @@ def train(texts: list[bytes], labels: np.ndarray) -> CompressionDistance:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = TRAINING_PER_LABEL) -> CompressionDistance:
     """Train on at most ``per_label`` documents of each label.  ``labels`` has
-    ``doc_id`` and ``label``, 1 for toxic."""
+    ``doc_id`` and ``label``, 1 for toxic; texts over ``MAX_TRAINING_CHARS`` are
+    only scored.  Without any labelled document, every text scores one half."""
     sample = labelled_sample(docs, labels, per_label)
     if not sample:
-        raise ValueError("no labelled document to learn from")
+        return CompressionDistance(b"", b"", np.zeros(4))
     return train([t.encode() for t, _ in sample], np.array([y for _, y in sample], float))
 
 
