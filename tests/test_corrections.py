@@ -87,7 +87,7 @@ def test_fact_with_lines_one_delivery_late_and_a_replay(spark, tmp_path):
     feed(deliveries[-1], len(deliveries) - 1)
     want = Warehouse({**_empty(spark), landing.ORDERS: all_orders, landing.ORDER_LINES: all_lines}, spark=spark).fct_orders_daily
     read = lambda df: sorted(map(str, df.drop("computed_at").collect()))
-    assert read(feed.current_fact(len(deliveries))) == read(want)
+    assert read(feed.fact()) == read(want)
 
 
 def test_exact_ties_are_no_anomalies(spark):

@@ -1,18 +1,17 @@
 """Jobs for staging, the raw vault and the customer snapshot.
 
-Each load stores its table as it stands after every landed extract has been
-applied in date order (the set-based form of the batch loaders), and returns
-the stored table.
+Each load appends what every landed extract, in date order, adds to its table,
+one partition per extract, and returns the stored table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultline.jobs.runs import open_runs
 from vaultline.operators import analyses
-from vaultline.plans.storage import WarehouseStore
+from vaultline.plans.refresh import RAW_VAULT
 from vaultline.plans.warehouse import Warehouse
-from vaultline.session import new_work_dir
 from vaultline.sources import landing
 
 
@@ -20,9 +19,11 @@ def _wh(spark: SparkSession, landing_dir: str) -> Warehouse:
     return Warehouse.from_landing(spark, landing_dir)
 
 
-def _stored(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
-    """Write a table to a new warehouse folder and return the stored table."""
-    return WarehouseStore(spark, new_work_dir(spark, name)).replace_table(df, layer, name)
+def _loaded(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+    """Load one raw vault table in a new warehouse and return it as stored."""
+    runs = open_runs(spark, landing_dir, table)
+    runs.backfill(tables=(table,), snapshot=False)
+    return runs.store.read_history(RAW_VAULT, table, runs.schemas[table])
 
 
 def stage_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -47,47 +48,49 @@ def stage_order_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def load_hub_customer(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The customer hub after all extracts."""
-    return _stored(spark, _wh(spark, landing_dir).hub_customer, "raw_vault", "hub_customer")
+    return _loaded(spark, landing_dir, "hub_customer")
 
 
 def load_hub_order(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The order hub after all extracts."""
-    return _stored(spark, _wh(spark, landing_dir).hub_order, "raw_vault", "hub_order")
+    return _loaded(spark, landing_dir, "hub_order")
 
 
 def load_hub_product(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The product hub after all extracts."""
-    return _stored(spark, _wh(spark, landing_dir).hub_product, "raw_vault", "hub_product")
+    return _loaded(spark, landing_dir, "hub_product")
 
 
 def load_link_order_customer(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The order-customer link after all extracts."""
-    return _stored(spark, _wh(spark, landing_dir).link_order_customer, "raw_vault", "link_order_customer")
+    return _loaded(spark, landing_dir, "link_order_customer")
 
 
 def load_link_order_product(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The order-product link after all extracts."""
-    return _stored(spark, _wh(spark, landing_dir).link_order_product, "raw_vault", "link_order_product")
+    return _loaded(spark, landing_dir, "link_order_product")
 
 
 def load_sat_customer_details(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The customer satellite after all extracts."""
-    return _stored(spark, _wh(spark, landing_dir).sat_customer_details, "raw_vault", "sat_customer_details")
+    return _loaded(spark, landing_dir, "sat_customer_details")
 
 
 def load_sat_order_details(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The order satellite after all extracts."""
-    return _stored(spark, _wh(spark, landing_dir).sat_order_details, "raw_vault", "sat_order_details")
+    return _loaded(spark, landing_dir, "sat_order_details")
 
 
 def load_sat_product_details(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The product satellite after all extracts."""
-    return _stored(spark, _wh(spark, landing_dir).sat_product_details, "raw_vault", "sat_product_details")
+    return _loaded(spark, landing_dir, "sat_product_details")
 
 
 def snapshot_customers_scd2(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Type-2 validity intervals of raw customers after all extracts."""
-    return _stored(spark, _wh(spark, landing_dir).snapshot_customers, "snapshots", "snapshot_customers")
+    runs = open_runs(spark, landing_dir, "snapshot_customers")
+    runs.backfill(tables=())
+    return runs.snapshot()
 
 
 def hub_key_variants(spark: SparkSession, landing_dir: str) -> DataFrame:

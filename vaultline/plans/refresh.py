@@ -291,12 +291,11 @@ class VaultRuns:
                 if snapshot:
                     futures.append(pool.submit(self._backfill_snapshot, wh))
                 results = [f.result() for f in futures]
-            audits = [r for r in results if r is not None]
             # The audit rows are small (tables x extracts): materialise them
             # before the staged tables they are counted from are released.
-            out = audits[0]
-            for a in audits[1:]:
-                out = out.unionByName(a)
+            out = self.spark.createDataFrame([], AUDIT_SCHEMA)
+            for audit in results:
+                out = out if audit is None else out.unionByName(audit)
             return self.spark.createDataFrame(out.collect(), AUDIT_SCHEMA)
         finally:
             for df in staged.values():

@@ -199,6 +199,22 @@ class WarehouseStore:
             T.StructType([T.StructField(ts_col, T.TimestampNTZType()), T.StructField("rows", T.LongType())]),
         )
 
+    def replace_batches_from(self, df: DataFrame, layer: str, name: str, since: dt.datetime) -> None:
+        """Write rows loaded at ``since`` or later, replacing all stored batches
+        from then on, also those that ``df`` has no row of."""
+        written = {row[0] for row in self.write_batches(df, layer, name).collect()}
+        for time in self._batch_times(layer, name):
+            if time >= since and time not in written:
+                self.write_batch(df.limit(0), layer, name, time)
+
+    def _batch_times(self, layer: str, name: str) -> list[dt.datetime]:
+        """The load times that a history table has a folder for, in order."""
+        if not self.exists(layer, name):
+            return []
+        fs, folder = _hadoop_path(self.spark, self.table_path(layer, name))
+        names = (entry.getPath().getName() for entry in fs.listStatus(folder))
+        return sorted(_batch_time(n.partition("=")[2]) for n in names if n.startswith(f"{PARTITION}="))
+
     def max_batch(
         self, layer: str, name: str, schema: T.StructType, before: dt.datetime | None = None
     ) -> dt.datetime | None:
@@ -208,12 +224,7 @@ class WarehouseStore:
         Taken from the folder names; only a batch that stored nothing makes it
         look at the next older one.
         """
-        if not self.exists(layer, name):
-            return None
-        fs, folder = _hadoop_path(self.spark, self.table_path(layer, name))
-        names = (entry.getPath().getName() for entry in fs.listStatus(folder))
-        times = sorted(_batch_time(n.partition("=")[2]) for n in names if n.startswith(f"{PARTITION}="))
-        for time in reversed(times):
+        for time in reversed(self._batch_times(layer, name)):
             if (before is None or time < before) and not self.read_history(layer, name, schema, only=time).isEmpty():
                 return time
         return None
