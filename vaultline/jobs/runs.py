@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.operators import marts
+from vaultline.operators.snapshot import SCD_ID, compare_snapshots
 from vaultline.plans.refresh import VaultRuns
 from vaultline.plans.storage import WarehouseStore
-from vaultline.plans.warehouse import ALL_TABLES
+from vaultline.plans.warehouse import ALL_TABLES, SNAPSHOT_COLUMNS, snapshot_customers
 from vaultline.session import new_work_dir
 from vaultline.sources import landing
 
@@ -88,3 +89,18 @@ def nightly_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
     extract = newest_extract(runs)
     runs.backfill(before=extract)
     return nightly_refresh_on(runs, extract, marts.DEFAULT_RUN_TIME)
+
+
+def snapshot_customers_incremental_vs_backfill(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Apply the last seven customer extracts to the stored snapshot one by one and
+    compare it, day by day, with the snapshot built from all extracts at once."""
+    runs = open_runs(spark, landing_dir, "snapshot-steps")
+    customers = runs.raw[landing.CUSTOMERS]
+    days = customers.select("extract_date").distinct()
+    last = sorted(row[0] for row in days.orderBy(F.desc("extract_date")).limit(7).collect())
+    if last:
+        runs.backfill(before=last[0], tables=())
+    for day in last:
+        runs.advance_snapshot(day)
+    columns = [c for c in SNAPSHOT_COLUMNS if c != SCD_ID]
+    return compare_snapshots(runs.snapshot(), snapshot_customers(customers), days, columns)

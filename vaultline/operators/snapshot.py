@@ -145,3 +145,32 @@ def snapshot_step(
         F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
     )
     return closed, kept.unionByName(fresh)
+
+
+def compare_snapshots(nightly: DataFrame, history: DataFrame, days: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Hold a snapshot that was kept up day by day against one built in one go.
+
+    ``days`` has one ``extract_date`` per extract, ``columns`` are those that have to
+    agree.  Returns per day the versions that ``nightly`` opened and closed, those
+    open after it, and ``mismatches``: versions opened that day that only one of the
+    two snapshots has.
+    """
+    opened = nightly.groupBy(F.to_date(VALID_FROM).alias("extract_date")).agg(F.count("*").alias("versions_opened"))
+    closed = nightly.filter(F.col(VALID_TO).isNotNull()).groupBy(F.to_date(VALID_TO).alias("extract_date")).agg(
+        F.count("*").alias("versions_closed")
+    )
+    both = nightly.select(*columns, F.lit(1).alias("_nightly"), F.lit(0).alias("_history")).union(
+        history.select(*columns, F.lit(0), F.lit(1))
+    )
+    sides = both.groupBy(*columns).agg(F.sum("_nightly").alias("_nightly"), F.sum("_history").alias("_history"))
+    alone = sides.filter("_nightly = 0 or _history = 0").groupBy(F.to_date(VALID_FROM).alias("extract_date")).agg(
+        F.sum(F.col("_nightly") + F.col("_history")).alias("mismatches")
+    )
+    report = days.select("extract_date").distinct()
+    for part in (opened, closed, alone):
+        report = report.join(part, "extract_date", "left")
+    counts = ("versions_opened", "versions_closed", "mismatches")
+    report = report.na.fill(0, list(counts))
+    # One row per day, so one task is enough for the running total.
+    so_far = F.sum(F.col("versions_opened") - F.col("versions_closed")).over(Window.orderBy("extract_date"))
+    return report.select("extract_date", "versions_opened", "versions_closed", so_far.alias("versions_open"), "mismatches")

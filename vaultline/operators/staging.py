@@ -25,9 +25,10 @@ def _audit(name: str) -> list:
     return [load_time_of("extract_date").alias("load_datetime"), record_source(name).alias("record_source")]
 
 
-def stage_customers(raw: DataFrame) -> DataFrame:
+def stage_customers(raw: DataFrame, *others: str) -> DataFrame:
     """Customers with e-mail and tier lower-cased, country upper-cased, the
-    customer hash key and the change hash over the raw attributes."""
+    customer hash key and the change hash over the raw attributes, and the columns
+    ``others`` as they are, which the change hash then covers too."""
     c = F.col
     return raw.select(
         c("customer_id"),
@@ -38,8 +39,9 @@ def stage_customers(raw: DataFrame) -> DataFrame:
         c("signup_ts").cast("timestamp_ntz").alias("signup_ts"),
         clean_text("tier", "lower").alias("tier"),
         hash_key("customer_id").alias("hk_customer"),
-        hash_diff(list(CUSTOMER_DIFF_COLUMNS)).alias("hd_customer_details"),
+        hash_diff([*CUSTOMER_DIFF_COLUMNS, *others]).alias("hd_customer_details"),
         *_audit("stg_customers"),
+        *others,
     )
 
 

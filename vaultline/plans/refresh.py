@@ -36,9 +36,11 @@ from vaultline.operators.history import (
     LOAD_TIME,
     LateBatchError,
     check_not_late,
+    latest_change_hash,
     load_hub,
     load_link,
     load_satellite,
+    satellite_history,
 )
 from vaultline.operators.snapshot import snapshot_step
 from vaultline.plans import suite
@@ -365,6 +367,34 @@ class VaultRuns:
             return load_link(staged[stage_name], spec[0], spec[1], existing)
         return load_satellite(staged[stage_name], spec[0], spec[1], spec[2], existing)
 
+    def load_widened_customers(self, raw_customers: DataFrame, *new_columns: str) -> DataFrame:
+        """Apply customer extracts that carry ``new_columns`` to the stored
+        customer satellite, and return all of it.
+
+        The change hash covers the new columns from these extracts on, so each
+        customer's next extract stores its rows even if nothing else changed.
+        Applying the extracts again replaces the same batches.
+        """
+        table = "sat_customer_details"
+        staged = staging.stage_customers(raw_customers, *new_columns)
+        first = staged.agg(F.min(LOAD_TIME)).first()[0]
+        hk, hd, payload = SAT_CUSTOMER
+        if first is not None:
+            known = self.store.widened_schema(RAW_VAULT, table) or self.schemas[table]
+            newest = self.store.max_batch(RAW_VAULT, table, known)
+            older = self.store.read_history(RAW_VAULT, table, known, before=first)
+            check_not_late(staged.agg(F.max(LOAD_TIME)).first()[0], newest)
+            prior = None if older is None else latest_change_hash(older, hk, hd)
+            rows = satellite_history(staged, hk, hd, [*payload, *new_columns], prior)
+            self.schemas[table] = self.store.append_widened(rows, RAW_VAULT, table, known)
+        return self.store.read_history(RAW_VAULT, table, self.schemas[table])
+
+    def advance_snapshot(self, extract_date: dt.date) -> int:
+        """Apply one customer extract to the stored snapshot; returns the number of
+        versions it opened."""
+        rows = self._raw_on(extract_date)[landing.CUSTOMERS]
+        return self._advance_snapshot(rows, dt.datetime.combine(extract_date, dt.time()))
+
     def _advance_snapshot(self, raw_customers: DataFrame, load_time: dt.datetime) -> int:
         src = raw_customers.withColumn("_t", timestamp_literal(load_time))
         previous = self._open_versions(load_time)

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultline.operators.history import LOAD_TIME
+from vaultline.sources import landing
 
 PARTITION = "batch"
 
@@ -199,6 +200,24 @@ class WarehouseStore:
             T.StructType([T.StructField(ts_col, T.TimestampNTZType()), T.StructField("rows", T.LongType())]),
         )
 
+    def append_widened(self, df: DataFrame, layer: str, name: str, schema: T.StructType) -> T.StructType:
+        """Write batches that may bring new columns, and return the table's schema
+        from now on.
+
+        ``schema`` is the table's own, unless it was widened before.  The new
+        schema is recorded beside the files first; rows stored earlier stay as they
+        are and read NULL in the new columns.
+        """
+        widened = landing.widen_schema(self.widened_schema(layer, name) or schema, df.schema)
+        write_text(self.spark, f"{self.table_path(layer, name)}/_schema.json", widened.json())
+        self.write_batches(df, layer, name)
+        return widened
+
+    def widened_schema(self, layer: str, name: str) -> T.StructType | None:
+        """The schema recorded for a table that got new columns, if it did."""
+        text = read_text(self.spark, f"{self.table_path(layer, name)}/_schema.json")
+        return None if text is None else T.StructType.fromJson(json.loads(text))
+
     def replace_batches_from(self, df: DataFrame, layer: str, name: str, since: dt.datetime) -> None:
         """Write rows loaded at ``since`` or later, replacing all stored batches
         from then on, also those that ``df`` has no row of."""
