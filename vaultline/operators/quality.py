@@ -36,6 +36,22 @@ def unique(df: DataFrame, col: str) -> DataFrame:
     )
 
 
+def unique_keys(tables: dict[str, DataFrame], checked: Sequence[tuple[str, str]]) -> DataFrame:
+    """Repeated non-NULL values of many (table, column) pairs at once:
+    ``table_name, column_name, key_value, rows``.
+
+    The columns of a table are stacked, so each table is read once, and one
+    aggregation counts the keys of all checks."""
+    parts = []
+    for table in dict.fromkeys(t for t, _ in checked):
+        columns = [c for t, c in checked if t == table]
+        pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("key_value")) for c in columns))
+        parts.append(tables[table].select(F.lit(table).alias("table_name"), F.inline(pairs)))
+    keys = ("table_name", "column_name", "key_value")
+    stacked = _union(parts).filter(F.col("key_value").isNotNull())
+    return stacked.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).filter(F.col("rows") > 1)
+
+
 def accepted_values(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:
     """Non-NULL values of ``col`` outside ``values``, with how often each occurs."""
     vals = list(values)
