@@ -141,11 +141,12 @@ def _bits(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def _frequent_phrases(shard: dict, filters: list[np.ndarray], length: int) -> Iterator[tuple[Phrases, np.ndarray]]:
+def _frequent_phrases(shard: dict, filters: list[bytes], length: int) -> Iterator[tuple[Phrases, np.ndarray]]:
     """Phrases of up to ``length`` words of one shard that pass the filters, as
     far as there are any for their length, and so do their parts; and their
     hashes."""
     index = PhraseIndex(*(np.frombuffer(zstandard.decompress(shard[side]), np.int32) for side in ("before", "after")))
+    filters = [np.frombuffer(zstandard.decompress(f), np.uint8) for f in filters]
     salt = xxhash.xxh64_intdigest(shard["lang"])
     codes = np.array([xxhash.xxh64_intdigest(w, seed=salt) for w in shard["words"].split(" ")], np.uint64)
 
@@ -178,9 +179,9 @@ def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: batch.column(name)[row].as_py() for name in batch.schema.names}
 
 
-def _frequent_filter(indexes: DataFrame, filters: Broadcast, length: int, min_count: int) -> np.ndarray:
+def _frequent_filter(indexes: DataFrame, filters: Broadcast, length: int, min_count: int) -> bytes:
     """The filter for phrases of ``length`` words: a bit for each hash whose
-    summed count reaches ``min_count``.  Half of a hash is enough here, as exact
+    summed count reaches ``min_count``, compressed, as few bits are set.  Half of a hash is enough here, as exact
     sums follow for all that passes."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +199,7 @@ def _frequent_filter(indexes: DataFrame, filters: Broadcast, length: int, min_co
     found = np.zeros((1 << FILTER_BITS - _BUCKET_BITS, 1 << _BUCKET_BITS - 3), np.uint8)
     for bucket, bits in buckets.toLocalIterator():
         found[bucket - 1] = np.frombuffer(bits, np.uint8)
-    return found.ravel()
+    return zstandard.compress(found.tobytes())
 
 
 def count_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
