@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from vaultline.llm.tables import stored, text_slices
 
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 2_000_000
 # A filter has 2**FILTER_BITS bits, 16 MiB.
 FILTER_BITS = 27
 _BUCKET_BITS = 15  # Spark's bitmap functions use buckets of 2**15 bits
@@ -101,6 +101,16 @@ class PhraseIndex:
         return Phrases(words, counts, **places).take(word[first] > 0)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed with all lowest bytes first, as the highest are mostly zero."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
 def _word_lists(texts: pa.Array) -> pa.ListArray:
     """Words of each text, a lone full stop for each sign that ends a piece."""
     pieces = pc.replace_substring_regex(pc.ascii_lower(texts), "[.,;:!?\n\x0b\x0c\r]", " . ")
@@ -115,7 +125,7 @@ def _indexes(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Recor
         for lang, (numbers, parts) in open_shards.items():
             ids = np.concatenate(parts)
             sides = PhraseIndex.of(ids, depth).sides
-            row = [lang, int(np.count_nonzero(ids)), " ".join(numbers), *(zstandard.compress(sides[s].tobytes(), 1) for s in ("before", "after"))]
+            row = [lang, int(np.count_nonzero(ids)), " ".join(numbers), *(_packed(sides[s]) for s in ("before", "after"))]
             types = [pa.string(), pa.int64(), pa.string(), pa.binary(), pa.binary()]
             yield pa.record_batch([pa.array([v], t) for v, t in zip(row, types, strict=True)], ["lang", "n_words", "words", "before", "after"])
         open_shards.clear()
@@ -145,7 +155,7 @@ def _frequent_phrases(shard: dict, filters: list[bytes], length: int) -> Iterato
     """Phrases of up to ``length`` words of one shard that pass the filters, as
     far as there are any for their length, and so do their parts; and their
     hashes."""
-    index = PhraseIndex(*(np.frombuffer(zstandard.decompress(shard[side]), np.int32) for side in ("before", "after")))
+    index = PhraseIndex(*(_unpacked(shard[side]) for side in ("before", "after")))
     filters = [np.frombuffer(zstandard.decompress(f), np.uint8) for f in filters]
     salt = xxhash.xxh64_intdigest(shard["lang"])
     codes = np.array([xxhash.xxh64_intdigest(w, seed=salt) for w in shard["words"].split(" ")], np.uint64)
@@ -208,7 +218,7 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[Data
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     indexes = stored(texts.mapInArrow(lambda b: _indexes(b, max_words), INDEX), "phrase-indexes")
     context, filters = docs.sparkSession.sparkContext, []
-    for length in range(1, max_words + 1):
+    for length in range(1, max_words):
         filters.append(_frequent_filter(indexes, context.broadcast(filters), length, min_count))
     shared = context.broadcast(filters)
 
