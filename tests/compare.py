@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-LANDING = ("landing_customers", "landing_products", "landing_orders", "landing_order_lines")
+LANDING = ("landing_customers", "landing_products", "landing_orders", "landing_order_lines", "landing_order_items")
 
 
 def duck_connection(landing_dir: str) -> duckdb.DuckDBPyConnection:

@@ -516,6 +516,59 @@ QUERIES["sales_anomalies"] = (
     ["fct_orders_daily"],
 )
 
+QUERIES["customer_cohort_retention"] = (
+    "WITH oc AS (SELECT hk_order, arg_max(hk_customer, (load_datetime, hk_customer)) AS hk_customer "
+    "FROM link_order_customer GROUP BY hk_order), "
+    "o AS (SELECT DISTINCT hk_order, hk_customer, CAST(date_trunc('month', ds) AS DATE) AS order_month "
+    "FROM current_order_state JOIN oc USING (hk_order) "
+    "WHERE ds IS NOT NULL AND hk_order <> md5('^^') AND hk_customer <> md5('^^')), "
+    "c AS (SELECT hk_customer, min(order_month) AS cohort_month FROM o GROUP BY hk_customer), "
+    "s AS (SELECT cohort_month, count(*) AS cohort_customers FROM c GROUP BY cohort_month) "
+    "SELECT cohort_month, order_month, cohort_customers, count(DISTINCT hk_customer) AS active_customers, "
+    "count(*) AS orders, count(DISTINCT hk_customer) / cohort_customers AS retention "
+    "FROM o JOIN c USING (hk_customer) JOIN s USING (cohort_month) GROUP BY cohort_month, order_month, cohort_customers",
+    ["current_order_state", "link_order_customer"],
+)
+QUERIES["products_bought_together"] = (
+    "WITH b AS (SELECT DISTINCT hk_order, hk_product FROM link_order_product "
+    "WHERE hk_order <> md5('^^') AND hk_product <> md5('^^')), "
+    "n AS (SELECT hk_product, count(*) AS orders FROM b GROUP BY hk_product), "
+    "p AS (SELECT x.hk_product, y.hk_product AS partner_hk_product, count(*) AS orders_together "
+    "FROM b x JOIN b y ON x.hk_order = y.hk_order AND x.hk_product <> y.hk_product GROUP BY ALL) "
+    "SELECT p.hk_product, CAST(row_number() OVER (PARTITION BY p.hk_product ORDER BY orders_together DESC, "
+    "partner_hk_product) AS INTEGER) AS rank, partner_hk_product, orders_together, n.orders AS product_orders, "
+    "orders_together * (SELECT count(DISTINCT hk_order) FROM b) / (n.orders * m.orders) AS lift "
+    "FROM p JOIN n ON n.hk_product = p.hk_product JOIN n m ON m.hk_product = partner_hk_product QUALIFY rank <= 10",
+    ["link_order_product"],
+)
+
+
+def _all_source_hub(entity: str, sources: list[str]) -> str:
+    rows = " UNION ALL ".join(
+        f"SELECT {entity}_id AS k, extract_date, 'stg_{s}' AS source FROM landing_{s}" for s in sources
+    )
+    return f"""
+    SELECT '{entity}' AS entity, hash_key,
+           CASE WHEN bool_or(k IS NULL) FILTER (extract_date = first) THEN NULL
+                ELSE min(k) FILTER (extract_date = first) END AS business_key,
+           CAST(first AS TIMESTAMP) AS load_datetime, max(source) FILTER (extract_date = first) AS record_source,
+           CAST(min(extract_date) FILTER (source = 'stg_{sources[0]}') AS TIMESTAMP) AS described_at
+    FROM (SELECT *, min(extract_date) OVER (PARTITION BY hash_key) AS first
+          FROM (SELECT *, md5(coalesce(upper(trim(k)), '^^')) AS hash_key FROM ({rows})))
+    GROUP BY hash_key, first"""
+
+
+QUERIES["load_hubs_from_all_sources"] = (
+    " UNION ALL ".join(
+        [
+            _all_source_hub("customer", ["customers", "orders"]),
+            _all_source_hub("order", ["orders", "order_lines", "order_items"]),
+            _all_source_hub("product", ["products", "order_lines", "order_items"]),
+        ]
+    ),
+    [],
+)
+
 
 def _needed(names: list[str]) -> list[str]:
     order: list[str] = []

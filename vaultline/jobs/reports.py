@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultline.operators import analyses, marts
+from vaultline.operators import analyses, behaviour, marts
 from vaultline.plans.storage import WarehouseStore
 from vaultline.plans.warehouse import Warehouse
 from vaultline.session import new_work_dir
@@ -219,3 +219,17 @@ def reconcile_fact_to_landing(spark: SparkSession, landing_dir: str) -> DataFram
     """Control totals of fact, bridge and landed lines."""
     wh = _wh(spark, landing_dir)
     return analyses.reconcile_fact_to_landing(wh.fct_orders_daily, wh.bridge_order_lines, wh.raw["landing_order_lines"])
+
+
+# customer behaviour ------------------------------------------------------------------
+
+
+def customer_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again, month by month."""
+    wh = _wh(spark, landing_dir)
+    return behaviour.cohort_retention(marts.latest_orders(wh.sat_order_details), wh.link_order_customer)
+
+
+def products_bought_together(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The ten products most often bought in the same orders as each product."""
+    return behaviour.bought_together(_wh(spark, landing_dir).link_order_product)

@@ -7,9 +7,11 @@ one partition per extract, and returns the stored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultline.jobs.runs import open_runs
-from vaultline.operators import analyses
+from vaultline.operators import analyses, staging
+from vaultline.operators.history import LOAD_TIME, RECORD_SOURCE, shared_hub_history
 from vaultline.plans.refresh import RAW_VAULT
 from vaultline.plans.warehouse import Warehouse
 from vaultline.sources import landing
@@ -106,3 +108,39 @@ def hub_key_variants(spark: SparkSession, landing_dir: str) -> DataFrame:
             ("product", raw[landing.ORDER_LINES], "product_id"),
         ]
     )
+
+
+# The staged tables that name each entity's business key; the first describes it.
+KEY_SOURCES = {
+    "customer": ("stg_customers", "stg_orders"),
+    "order": ("stg_orders", "stg_order_lines", "stg_order_items"),
+    "product": ("stg_products", "stg_order_lines", "stg_order_items"),
+}
+
+
+def load_hubs_from_all_sources(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Hubs fed by every table that names their keys, so no link lacks a parent;
+    ``described_at`` says when the entity's own table first had the key."""
+    runs = open_runs(spark, landing_dir, "shared-hubs")
+    wh = Warehouse(runs.raw, spark=spark)
+    staged = {name: wh.table(name) for name in ("stg_customers", "stg_orders", "stg_products", "stg_order_lines")}
+    items = staging.stage_order_lines(landing.read_landing(spark, landing_dir, landing.ORDER_ITEMS))
+    staged["stg_order_items"] = items.withColumn(RECORD_SOURCE, F.lit("stg_order_items"))
+    hubs = None
+    for entity, names in KEY_SOURCES.items():
+        sources = [
+            staged[name].select(
+                F.col(f"hk_{entity}").alias("hash_key"),
+                F.col(f"{entity}_id").alias("business_key"),
+                LOAD_TIME,
+                RECORD_SOURCE,
+            )
+            for name in names
+        ]
+        hub = shared_hub_history(sources)
+        runs.store.write_batches(hub, RAW_VAULT, f"hub_{entity}")
+        described = sources[0].groupBy("hash_key").agg(F.min(LOAD_TIME).alias("described_at"))
+        stored = runs.store.read_history(RAW_VAULT, f"hub_{entity}", hub.schema).join(described, "hash_key", "left")
+        rows = stored.select(F.lit(entity).alias("entity"), *hub.columns, "described_at")
+        hubs = rows if hubs is None else hubs.unionByName(rows)
+    return hubs

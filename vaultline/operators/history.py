@@ -154,6 +154,28 @@ def link_history(
     return hub_history(stage, link_hk, hub_hks, existing)
 
 
+def shared_hub_history(sources: Sequence[DataFrame], existing: DataFrame | None = None) -> DataFrame:
+    """The hub that all ``sources`` naming a business key feed together: one row
+    per hash key, from the earliest batch in which any source has it.
+
+    Each source has ``hash_key``, ``business_key`` and the audit columns.  Of the
+    spellings in that batch the least is kept, NULL lowest, and of the sources the
+    one with the greatest name.  With ``existing`` (the stored hub), only the rows
+    the batches add to it.
+    """
+    rows = sources[0]
+    for source in sources[1:]:
+        rows = rows.unionByName(source)
+    batches = rows.groupBy("hash_key", LOAD_TIME).agg(
+        F.min(F.struct("business_key")).alias("_key"), F.max(RECORD_SOURCE).alias(RECORD_SOURCE)
+    )
+    first = F.min(F.struct(LOAD_TIME, "_key", RECORD_SOURCE)).alias("_first")
+    hub = batches.groupBy("hash_key").agg(first).select(
+        "hash_key", "_first._key.business_key", f"_first.{LOAD_TIME}", f"_first.{RECORD_SOURCE}"
+    )
+    return hub if existing is None else hub.join(existing.select("hash_key"), "hash_key", "left_anti")
+
+
 # Load time given to stored state when batches are applied on top of it.
 _PRIOR_TIME = "0001-01-01 00:00:00"
 
