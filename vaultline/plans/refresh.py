@@ -12,8 +12,12 @@
   that stopped part way is completed by simply running it again.
 * :meth:`VaultRuns.rebuild` overwrites the business vault and marts from the
   stored raw vault.
+* :meth:`VaultRuns.publish_rebuild` does the same into a new release, which readers
+  see only once all its tables are complete.
 * :meth:`VaultRuns.redeliver_satellite` replaces a satellite's rows of one
   load time with those of a corrected re-delivery of that extract.
+* :meth:`VaultRuns.repair_satellite` takes in corrected versions of past extracts
+  and re-writes what later extracts stored because of them.
 """
 
 from __future__ import annotations
@@ -44,6 +48,7 @@ from vaultline.operators.history import (
 )
 from vaultline.operators.snapshot import snapshot_step
 from vaultline.plans import suite
+from vaultline.plans.releases import Releases
 from vaultline.plans.storage import WarehouseStore, read_text, write_text
 from vaultline.plans.warehouse import (
     HUB_CUSTOMER,
@@ -416,19 +421,30 @@ class VaultRuns:
     def stored_warehouse(self, run_ts: dt.datetime = marts.DEFAULT_RUN_TIME) -> StoredWarehouse:
         return StoredWarehouse(self.store, self.raw, self.schemas, run_ts)
 
-    def rebuild(self, run_ts: dt.datetime = marts.DEFAULT_RUN_TIME) -> dict[str, DataFrame]:
-        """Overwrite the business vault and marts from the stored raw vault.
+    def publish_rebuild(self, releases: Releases, run_ts: dt.datetime = marts.DEFAULT_RUN_TIME) -> None:
+        """Rebuild the business vault and marts as a new release.  Readers go on
+        with the old one until every table is complete, also if this fails."""
+        release = releases.begin()
+        self.rebuild(run_ts, release)
+        releases.publish(release)
+
+    def rebuild(
+        self, run_ts: dt.datetime = marts.DEFAULT_RUN_TIME, target: WarehouseStore | None = None
+    ) -> dict[str, DataFrame]:
+        """Build the business vault and marts from the stored raw vault and write
+        them to ``target``, by default over those of this warehouse.
 
         Tables built on other rebuilt tables read them back from storage (the
         fact from the stored bridge, the customer dimension from the stored
         point-in-time table), so no join is computed twice.
         """
         wh = self.stored_warehouse(run_ts)
+        target = target or self.store
         out: dict[str, DataFrame] = {}
 
         def store(name: str, df: DataFrame) -> DataFrame:
             docs = {c: COLUMN_DOCS[c] for c in df.columns if c in COLUMN_DOCS}
-            out[name] = self.store.replace_table(df, LAYER_OF[name], name, TABLE_DOCS.get(name), docs)
+            out[name] = target.replace_table(df, LAYER_OF[name], name, TABLE_DOCS.get(name), docs)
             return out[name]
 
         # Independent rebuilds run as concurrent jobs; the customer dimension
@@ -494,3 +510,33 @@ class VaultRuns:
         # checkpointing to the shared checkpoint folder before overwriting.
         materialised = new_rows.checkpoint(eager=True)
         return self.store.write_batch(materialised, RAW_VAULT, table, load_time)
+
+    def repair_satellite(self, table: str, corrected_raw: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+        """Put ``corrected_raw`` in the place of the extracts from ``first`` to
+        ``last``, and return the whole satellite as if they had always been so.
+
+        Only keys that the old or the corrected extracts hold can change, and only
+        from ``first`` on.  Their later extracts are compared again, as a row may now
+        be a change or no longer be one.  Batches without rows of these keys are not
+        written.  Repeating a repair changes nothing.
+        """
+        stage_name, kind, (hk, hd, payload) = LOADERS[table]
+        if kind != "sat":
+            raise ValueError(f"{table} is not a satellite")
+        schema, stage = self.schemas[table], STAGERS[stage_name]
+        since = dt.datetime.combine(first, dt.time())
+        landed = self.raw[STAGE_SOURCE[stage_name]].filter(F.col("extract_date") >= F.lit(first))
+        replaced = F.col("extract_date") <= F.lit(last)
+        keys = stage(landed.filter(replaced)).select(hk).union(stage(corrected_raw).select(hk)).distinct()
+        keys = keys.checkpoint()
+        older = self.store.read_history(RAW_VAULT, table, schema, before=since)
+        stored = self.store.read_history(RAW_VAULT, table, schema).filter(F.col(LOAD_TIME) >= timestamp_literal(since))
+        now = stage(landed.filter(~replaced).unionByName(corrected_raw)).join(keys, hk, "left_semi")
+        prior = latest_change_hash(older.join(keys, hk, "left_semi"), hk, hd)
+        # The batches written below are also read here, so the rows are checkpointed.
+        rows = satellite_history(now, hk, hd, payload, prior).checkpoint()
+        touched = rows.select(LOAD_TIME).union(stored.join(keys, hk, "left_semi").select(LOAD_TIME)).distinct()
+        times = [row[0] for row in touched.collect()]  # at most one per extract
+        others = stored.join(keys, hk, "left_anti").filter(F.col(LOAD_TIME).isin(times)).checkpoint()
+        self.store.replace_batches(others.unionByName(rows), RAW_VAULT, table, times)
+        return self.store.read_history(RAW_VAULT, table, schema)

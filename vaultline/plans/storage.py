@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,6 +90,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, p = _hadoop_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []
+
+
 class WarehouseStore:
     """Tables of one warehouse under ``root``."""
 
@@ -226,12 +232,16 @@ class WarehouseStore:
             if time >= since and time not in written:
                 self.write_batch(df.limit(0), layer, name, time)
 
+    def replace_batches(self, df: DataFrame, layer: str, name: str, times: Iterable[dt.datetime]) -> None:
+        """Write the batches loaded at ``times``, all of whose rows ``df`` holds; a
+        batch that it has no row of becomes empty."""
+        written = {row[0] for row in self.write_batches(df, layer, name).collect()}
+        for time in set(times) - written:
+            self.write_batch(df.limit(0), layer, name, time)
+
     def _batch_times(self, layer: str, name: str) -> list[dt.datetime]:
         """The load times that a history table has a folder for, in order."""
-        if not self.exists(layer, name):
-            return []
-        fs, folder = _hadoop_path(self.spark, self.table_path(layer, name))
-        names = (entry.getPath().getName() for entry in fs.listStatus(folder))
+        names = child_names(self.spark, self.table_path(layer, name))
         return sorted(_batch_time(n.partition("=")[2]) for n in names if n.startswith(f"{PARTITION}="))
 
     def max_batch(
