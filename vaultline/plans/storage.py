@@ -90,6 +90,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 text file, read without the rest."""
+    fs, p = _hadoop_path(spark, path)
+    stream = fs.open(p)
+    try:
+        java_io = spark.sparkContext._jvm.java.io
+        return java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in a folder; none if it does not exist."""
     fs, p = _hadoop_path(spark, path)

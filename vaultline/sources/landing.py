@@ -7,8 +7,12 @@ columns do not fit fails instead of being silently re-typed.
 
 from __future__ import annotations
 
+import csv
+import datetime as dt
+import itertools
 import json
 import os
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -109,8 +113,9 @@ def read_all_landing(spark: SparkSession, landing_dir: str) -> dict[str, DataFra
 CSV_NULL = "\uffff"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of headered UTF-8 CSV files.
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a folder of headered UTF-8 CSV files, or one for each value of the
+    columns ``partition_by``, which the files then lack.
 
     Values are always quoted so that leading and trailing spaces survive.  NULL
     is written as :data:`CSV_NULL`, so it stays apart from an empty string.  Timestamps keep
@@ -118,6 +123,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     (
         df.write.mode("overwrite")
+        .partitionBy(*partition_by)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("quoteAll", True)
@@ -132,8 +138,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by :func:`write_csv` with a declared schema, failing
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read folders written by :func:`write_csv` with a declared schema, failing
     on any value that does not fit it."""
     return (
         spark.read.schema(schema)
@@ -246,3 +252,36 @@ def read_widened(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A landed table read with its recorded (possibly widened) schema."""
     schema = stored_schema(spark, path, table)
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(*[f.name for f in schema.fields])
+
+
+def _csv_header(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    """The column names in the first line of an extract's files."""
+    from vaultline.plans.storage import child_names, first_line
+
+    files = sorted(n for n in child_names(spark, folder) if not n.startswith(("_", ".")))
+    names = tuple(next(csv.reader([first_line(spark, f"{folder}/{files[0]}")]))) if files else ()
+    if len(set(names)) < len(names):
+        raise ValueError(f"{folder} names a column twice")
+    return names
+
+
+def land_csv_extracts(spark: SparkSession, extracts: Mapping[dt.date, str], path: str, table: str) -> DataFrame:
+    """Land headered CSV extracts, given by date, whose columns may be in any order,
+    missing or new, and report how each differs from the table as it then stood.
+
+    Columns are matched by name.  A missing one reads NULL; a new one is taken in as
+    text and reads NULL in earlier extracts.  Only header lines are read one by one:
+    extracts in a row with the same header land in one job.  An extract without
+    files has nothing to land and isn't reported.  Returns ``extract_date`` and the
+    sorted names in ``missing`` and ``added``.
+    """
+    report = []
+    headers = {day: _csv_header(spark, extracts[day]) for day in sorted(extracts)}
+    for names, days in itertools.groupby((day for day in headers if headers[day]), headers.get):
+        days = list(days)
+        known = {f.name: f.dataType for f in stored_schema(spark, path, table).fields}
+        schema = T.StructType([T.StructField(name, known.get(name, T.StringType())) for name in names])
+        append_extracts(spark, read_csv(spark, [extracts[day] for day in days], schema), path, table)
+        missing, added = sorted(known.keys() - set(names)), sorted(set(names) - known.keys())
+        report += [(day, missing, added if day == days[0] else []) for day in days]
+    return spark.createDataFrame(report, "extract_date date, missing array<string>, added array<string>")
