@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vaultline.llm import simhash
+from vaultline.llm import exact_dedup, simhash
 from vaultline.llm.components import connected_components
 from vaultline.llm.exact_dedup import DigestIndex, DigestShard
 from vaultline.llm.repeats import remove_repeats
@@ -97,6 +97,22 @@ def test_exact_duplicates_while_documents_come_and_go(docs, texts, spark):
     assert read(DigestIndex.of(docs.limit(0))) == {}
 
 
+def test_growing_index_gets_more_shards(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MIN_SHARDS", 2)
+    monkeypatch.setattr(exact_dedup, "DIGESTS_PER_SHARD", 10)
+    texts = {i: f"text {i % 70}" for i in range(100)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    index = DigestIndex.of(docs.filter("doc_id < 15"))
+    assert index.shards == 2
+    index = index.insert(docs.filter("doc_id >= 15"))
+    assert index.shards == 16
+    assert index.entries.filter("digest is not null").groupBy("shard").count().count() > 8
+    found = {r.doc_id: (r.keep_id, r.group_size) for r in index.groups().collect()}
+    assert found == {i: (i % 70, 1 + (i % 70 < 30)) for i in texts}
+    index = index.delete(docs.filter("doc_id < 70").select("doc_id"))
+    assert {r.doc_id: r.keep_id for r in index.groups().collect()} == {i: i for i in range(70, 100)}
+
+
 def test_shard_grows_and_forgets():
     digests = [hashlib.sha256(str(i).encode()).digest() for i in range(5_000)]
     shard = DigestShard(buckets=2)

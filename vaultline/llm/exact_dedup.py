@@ -161,10 +161,14 @@ class DigestIndex:
     def of(cls, docs: DataFrame) -> DigestIndex:
         """An index of ``docs``."""
         members = cls._members(docs)
-        count = members.count()
-        shards = MIN_SHARDS * 2 ** max(0, math.ceil(math.log2(max(count, 1) / MIN_SHARDS / DIGESTS_PER_SHARD)))
         empty = docs.sparkSession.createDataFrame([], ENTRY)
-        return cls(members, empty, shards)._changed(members, cls._additions(members))
+        return cls(members, empty, cls._shards_for(members))._changed(members, cls._additions(members))
+
+    @staticmethod
+    def _shards_for(members: DataFrame) -> int:
+        """How many shards keep each within the size that one task handles."""
+        count = max(members.count(), 1)
+        return MIN_SHARDS * 2 ** max(0, math.ceil(math.log2(count / MIN_SHARDS / DIGESTS_PER_SHARD)))
 
     @staticmethod
     def _members(docs: DataFrame) -> DataFrame:
@@ -183,9 +187,20 @@ class DigestIndex:
         return DigestIndex(documents, stored(grouped.applyInPandas(_update, ENTRY), "digest-entries"), self.shards)
 
     def insert(self, docs: DataFrame) -> DigestIndex:
-        """The index with more documents, whose ids must be new."""
+        """The index with more documents, whose ids must be new.  An index that
+        outgrows its shards gets more of them first."""
         members = self._members(docs)
-        return self._changed(stored(self.documents.union(members), "digest-documents"), self._additions(members))
+        documents = stored(self.documents.union(members), "digest-documents")
+        return self._with_shards(self._shards_for(documents))._changed(documents, self._additions(members))
+
+    def _with_shards(self, shards: int) -> DigestIndex:
+        """The same index over at least ``shards`` shards; new ones are filled, and
+        their filters made, from the stored digests."""
+        if shards <= self.shards:
+            return self
+        keys = self.entries.filter("digest is not null").select("digest", "first_id", "copies")
+        empty = DigestIndex(self.documents, self.entries.limit(0), shards)
+        return empty._changed(self.documents, keys.withColumn("replace", F.lit(False)))
 
     def delete(self, doc_ids: DataFrame) -> DigestIndex:
         """The index without the documents listed in column ``doc_id``; ids it

@@ -66,8 +66,9 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The training batch of every token sequence of the documents."""
-    return packing.pack(packing.token_lengths(read_table(spark, folder, "documents"), word_tokenizer()))
+    """Every token sequence of the documents with its ids and its place in a
+    training batch."""
+    return packing.pack_tokens(read_table(spark, folder, "documents"), word_tokenizer(), end_id=1)
 
 
 def _fold(folds: int) -> Column:

@@ -52,22 +52,6 @@ def best_limits(counts: np.ndarray, buckets: int) -> list[int]:
     return limits[::-1]
 
 
-def _lengths(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in text_slices(whole)):
-        offsets = word_tokens(tokenizer_file).encode(batch.column("text")).offsets.to_numpy()
-        yield pa.record_batch(
-            [batch.column("doc_id").cast(pa.int64()), pa.array(np.diff(offsets).astype(np.int64) + 1)],
-            ["doc_id", "n_tokens"],
-        )
-
-
-def token_lengths(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``doc_id`` and the number of tokens of each text with an end token."""
-    return docs.select("doc_id", "text").mapInArrow(
-        lambda b: _lengths(b, tokenizer_file), "doc_id bigint, n_tokens bigint"
-    )
-
-
 def _sequences(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, max_length: int) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in text_slices(whole)):
         ids = word_tokens(tokenizer_file).encode(batch.column("text"))
@@ -88,7 +72,8 @@ def _sequences(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: i
 def pack_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 2048) -> DataFrame:
     """Encode every whole text, end it with ``end_id``, and pack the ids.
 
-    Takes ``doc_id`` (unique, not NULL) and ``text``.  Returns the rows of
+    Takes ``doc_id`` (unique, not NULL) and ``text``; a NULL or empty text is the end
+    token alone, other columns are ignored.  Returns the rows of
     ``pack`` with each sequence's ids in ``tokens``, so batches can be filled
     without the texts.
     """
