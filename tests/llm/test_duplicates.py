@@ -151,6 +151,16 @@ def test_near_duplicates(docs, texts, bits, limit, monkeypatch):
     assert {i: r.component_id for i, r in got.items()} == near_groups(prints, bits)
 
 
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_replicas_are_not_collected_for_a_broadcast(spark):
+    prints = spark.createDataFrame([(i << 40, i) for i in range(20)], "fp bigint, first_id bigint")
+    asked = spark.createDataFrame([(0, 0, 0)], "anchor bigint, home_fp bigint, a bigint")
+    assert "Broadcast" not in physical_plan(simhash._meetings(prints, asked, 2))
+
+
 def test_fingerprint_is_the_majority_of_hashes(spark):
     text = "The quick brown FOX jumps"
     shingles = ["the quick brown", "quick brown fox", "brown fox jumps"]

@@ -140,6 +140,22 @@ def _replicas(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.R
             )
 
 
+def _meetings(prints: DataFrame, asked: DataFrame, max_bits: int) -> DataFrame:
+    """Fingerprints ``b`` that meet a home fingerprint ``a`` within ``max_bits``, or
+    that come to a crowded anchor (``a`` is NULL).
+
+    Spark judges the replicas by the size of the fingerprints they come from, about
+    a sixtieth, and would collect them for a broadcast; hence the merge join.
+    """
+    differing = F.bit_count(F.col("home_fp").bitwiseXOR(F.col("fp")))
+    return (
+        prints.mapInArrow(lambda b: _replicas(b, max_bits), REPLICA)
+        .join(asked.hint("merge"), "anchor")
+        .filter(F.col("a").isNull() | ((F.col("a") != F.col("first_id")) & (differing <= max_bits)))
+        .select("a", F.col("first_id").alias("b"), "fp")
+    )
+
+
 def links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a, b`` between the ``first_id`` of distinct fingerprints that
     differ in at most ``max_bits`` bits.
@@ -160,14 +176,7 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     )
     none = F.lit(None).cast("bigint")
     asked = stored(single.union(crowds.select("anchor", none, none)), "simhash-asked")
-    differing = F.bit_count(F.col("home_fp").bitwiseXOR(F.col("fp")))
-    met = stored(
-        prints.mapInArrow(lambda b: _replicas(b, max_bits), REPLICA)
-        .join(asked, "anchor")
-        .filter(F.col("a").isNull() | ((F.col("a") != F.col("first_id")) & (differing <= max_bits)))
-        .select("a", F.col("first_id").alias("b"), "fp"),
-        "simhash-met",
-    )
+    met = stored(_meetings(prints, asked, max_bits), "simhash-met")
     dense = stored(met.filter("a is null").select("fp", F.col("b").alias("first_id")).distinct(), "simhash-dense")
     return met.filter("a is not null").select("a", "b").union(_midpoint_links(dense, max_bits))
 
@@ -193,7 +202,8 @@ def _midpoint_links(dense: DataFrame, max_bits: int) -> DataFrame:
     centres = stored(
         around(max_bits // 2).groupBy("point").agg(F.min("first_id").alias("b")), "simhash-midpoints"
     )
-    return around(max_bits - max_bits // 2).join(centres, "point").select(F.col("first_id").alias("a"), "b").distinct()
+    points = around(max_bits - max_bits // 2).join(centres, "point")
+    return points.select(F.col("first_id").alias("a"), "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
