@@ -161,6 +161,11 @@ def test_replicas_are_not_collected_for_a_broadcast(spark):
     assert "Broadcast" not in physical_plan(simhash._meetings(prints, asked, 2))
 
 
+def test_midpoints_are_not_collected_for_a_broadcast(spark):
+    dense = spark.createDataFrame([(i, i) for i in range(20)], "fp bigint, first_id bigint")
+    assert "Broadcast" not in physical_plan(simhash._midpoint_links(dense, 2))
+
+
 def test_fingerprint_is_the_majority_of_hashes(spark):
     text = "The quick brown FOX jumps"
     shingles = ["the quick brown", "quick brown fox", "brown fox jumps"]

@@ -191,7 +191,8 @@ def _flips(bits: int) -> list[int]:
 
 def _midpoint_links(dense: DataFrame, max_bits: int) -> DataFrame:
     """Links that join all fingerprints within ``max_bits`` of each other: such
-    a pair has a midpoint that lies within half the distance of both."""
+    a pair has a midpoint that lies within half the distance of both.  The points
+    around fingerprints are many more than Spark expects, so they are merged too."""
 
     def around(bits: int) -> DataFrame:
         flip = F.explode(F.array(*map(F.lit, _flips(bits)))).alias("flip")
@@ -202,7 +203,7 @@ def _midpoint_links(dense: DataFrame, max_bits: int) -> DataFrame:
     centres = stored(
         around(max_bits // 2).groupBy("point").agg(F.min("first_id").alias("b")), "simhash-midpoints"
     )
-    points = around(max_bits - max_bits // 2).join(centres, "point")
+    points = around(max_bits - max_bits // 2).join(centres.hint("merge"), "point")
     return points.select(F.col("first_id").alias("a"), "b").distinct()
 
 
