@@ -2,7 +2,7 @@
 
 from vaultline.functions.audit import load_datetime, load_time_of, record_source
 from vaultline.functions.dates import date_parts
-from vaultline.functions.hashing import HASH_NULL, HASH_SEPARATOR, hash_diff, hash_key
+from vaultline.functions.hashing import HASH_NULL, HASH_SEPARATOR, hash_diff, hash_key, key_text
 from vaultline.functions.text import clean_text, full_name, line_total, safe_ratio
 
 __all__ = [
@@ -13,6 +13,7 @@ __all__ = [
     "full_name",
     "hash_diff",
     "hash_key",
+    "key_text",
     "line_total",
     "load_datetime",
     "load_time_of",

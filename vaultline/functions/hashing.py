@@ -25,14 +25,22 @@ def _as_columns(cols: str | Column | Iterable[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def hash_key(cols: str | Column | Iterable[str | Column]) -> Column:
-    """MD5 of the parts in the order given: each cast to text, trimmed and
-    upper-cased, NULL as ``^^``, joined by ``||``."""
+def key_text(cols: str | Column | Iterable[str | Column]) -> Column:
+    """The text that :func:`hash_key` digests: the parts in the order given, each
+    cast to text, trimmed and upper-cased, NULL as ``^^``, joined by ``||``.
+
+    It is equal where the hash keys are, and far smaller in a shuffle: digests
+    don't compress."""
     parts = [
         F.coalesce(F.upper(F.trim(c.cast("string"))), F.lit(HASH_NULL))
         for c in _as_columns(cols)
     ]
-    return F.md5(F.concat_ws(HASH_SEPARATOR, *parts))
+    return F.concat_ws(HASH_SEPARATOR, *parts)
+
+
+def hash_key(cols: str | Column | Iterable[str | Column]) -> Column:
+    """MD5 of the key's text as :func:`key_text` gives it."""
+    return F.md5(key_text(cols))
 
 
 def hash_diff(cols: str | Column | Iterable[str | Column]) -> Column:

@@ -131,7 +131,8 @@ def hub_history(
     (the stored hub), only the rows the batches add to it.
 
     The first aggregate runs map-side, so a key repeated across many rows and
-    batches shrinks to one row per spelling before the window shuffle.
+    batches shrinks to one row per spelling before the window shuffle.  A
+    ``stage`` that is partitioned by ``hk`` isn't shuffled at all.
     """
     cols = [hk, *business_keys]
     firsts = stage.groupBy(*cols, RECORD_SOURCE).agg(F.min(LOAD_TIME).alias(LOAD_TIME))
@@ -179,25 +180,6 @@ def shared_hub_history(sources: Sequence[DataFrame], existing: DataFrame | None
 # Load time given to stored state when batches are applied on top of it.
 _PRIOR_TIME = "0001-01-01 00:00:00"
 
-# Spark SQL fold over one run of batches of a key.  Each element holds the
-# batch's greatest (m1) and second-greatest (m2) distinct change hash; the
-# accumulator carries the change hash of the key's latest stored row.  A batch
-# whose greatest hash equals that latest one stores only its other hashes, so
-# the new latest is m2; otherwise it is m1.
-_FOLD_LATEST = """
-aggregate(
-  array_sort(_batches),
-  named_struct('latest', cast(null as string), 'out', cast(array() as array<struct<t:timestamp_ntz,latest:string>>)),
-  (acc, b) -> named_struct(
-    'latest', CASE WHEN acc.latest = b.m1 AND b.m2 IS NOT NULL THEN b.m2 ELSE b.m1 END,
-    'out', concat(acc.out, array(named_struct(
-      't', b.t,
-      'latest', CASE WHEN acc.latest = b.m1 AND b.m2 IS NOT NULL THEN b.m2 ELSE b.m1 END)))
-  )
-).out
-"""
-
-
 def satellite_history(
     stage: DataFrame, hk: str, hd: str, payload: Sequence[str], prior: DataFrame | None = None
 ) -> DataFrame:
@@ -208,84 +190,56 @@ def satellite_history(
     (hk, _latest_hd) rows from :func:`latest_change_hash`; the result is then
     only the rows the batches add to it.
 
-    How it works without a loop over batches:
-
-    1. Identical rows collapse to one row with a count (map-side partial
-       aggregation, so repeated rows of a hot key do not travel).
-    2. Per (key, batch), keep the two greatest distinct change hashes, m1 > m2.
-       After the batch the key's latest stored hash is m1, unless the latest
-       hash before the batch was m1 itself and the batch also brought m2, in
-       which case only rows other than m1 were stored and m2 is latest.
-    3. That rule needs the previous latest hash only when the batch is
-       "ambiguous": it has an m2 and its m1 equals one of the previous batch's
-       two hashes.  Otherwise the latest hash is simply m1.  Consecutive
-       ambiguous batches form short runs after a determined batch; each run is
-       folded in order with a Spark SQL ``aggregate``.  Runs hold one small
-       struct per batch, never rows.
-    4. A row is stored iff its change hash differs from the latest hash before
-       its batch (or the key had none); stored rows expand back to their counts.
+    How it works without a loop over batches.  Let m1 > m2 be the two greatest
+    distinct change hashes of a key's batch.  After the batch the key's latest
+    stored hash is m1, unless the latest one before was m1 itself and the batch
+    also brought m2: then only rows other than m1 were stored, and m2 is latest.
+    So a batch either
+
+    * settles on m1, whatever was latest before,
+    * keeps the choice (first or second) of the batch before it, if its m1 equals
+      that batch's m2, or
+    * turns the choice round, if its m1 equals that batch's m1.
+
+    The second hash is latest after an odd number of turns since the last settled
+    batch.  A row is stored if its change hash differs from the latest one before
+    its batch, or the key had none.
+
+    All windows are over ``hk``, so the rows are shuffled once, and not at all if
+    ``stage`` is partitioned by ``hk``.
     """
     t = LOAD_TIME
-    out_cols = [hk, hd, *payload]
-    counted = stage.groupBy(*out_cols, t, RECORD_SOURCE).agg(F.count(F.lit(1)).alias("_n"))
-
-    # Derived from the collapsed rows, so the raw rows are hashed and
-    # shuffled once.
-    distinct_hd = counted.select(hk, t, hd).distinct()
-    by_batch = Window.partitionBy(hk, t).orderBy(F.col(hd).desc())
-    top2 = (
-        distinct_hd.withColumn("_r", F.row_number().over(by_batch))
-        .filter(F.col("_r") <= 2)
-        .groupBy(hk, t)
-        .agg(
-            F.max(F.when(F.col("_r") == 1, F.col(hd))).alias("m1"),
-            F.max(F.when(F.col("_r") == 2, F.col(hd))).alias("m2"),
-        )
-    )
-
+    cols = [hk, hd, *payload, t, RECORD_SOURCE]
+    rows = stage.select(*cols)
     if prior is not None:
         # The stored state enters as one earlier pseudo-batch per key holding
-        # only its latest hash; it is never joined back to output rows.
-        top2 = top2.unionByName(
-            prior.select(
-                hk,
-                F.lit(_PRIOR_TIME).cast("timestamp_ntz").alias(t),
-                F.col("_latest_hd").alias("m1"),
-                F.lit(None).cast("string").alias("m2"),
-            )
-        )
-    by_key = Window.partitionBy(hk).orderBy(t)
-    flagged = (
-        top2.withColumn("_p1", F.lag("m1").over(by_key))
-        .withColumn("_p2", F.lag("m2").over(by_key))
-        .withColumn(
-            "_ambiguous",
-            F.col("m2").isNotNull()
-            & F.col("_p1").isNotNull()
-            & ((F.col("m1") == F.col("_p1")) | F.coalesce(F.col("m1") == F.col("_p2"), F.lit(False))),
-        )
-        .withColumn(
-            "_run",
-            F.sum(F.when(F.col("_ambiguous"), 0).otherwise(1)).over(
-                by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-        )
-    )
+        # only its latest hash.
+        state = prior.select(hk, F.col("_latest_hd").alias(hd), F.lit(_PRIOR_TIME).cast("timestamp_ntz").alias(t))
+        rows = rows.unionByName(state, allowMissingColumns=True)
+
+    def before(column: str) -> Column:
+        """The value of ``column``, alike in all rows of a batch, in the batch before."""
+        frame = "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING"
+        return F.expr(f"last({column}) OVER (PARTITION BY `{hk}` ORDER BY `{t}` {frame})")
+
+    above = F.lag(F.struct(F.col(t).alias("t"), F.col(hd).alias("hd"))).over(Window.partitionBy(hk).orderBy(t, hd))
+    batch = Window.partitionBy(hk, t)
+    so_far = Window.partitionBy(hk).orderBy(t)
+    both = F.col("_starts") & F.col("_m2").isNotNull()
+    turns = F.coalesce(both & (F.col("_m1") == F.col("_p1")), F.lit(False))
+    keeps = F.coalesce(both & (F.col("_m1") == F.col("_p2")), F.lit(False))
     latest = (
-        flagged.groupBy(hk, "_run")
-        .agg(F.collect_list(F.struct(F.col(t).alias("t"), "m1", "m2")).alias("_batches"))
-        .select(hk, F.explode(F.expr(_FOLD_LATEST)).alias("_b"))
-        .select(hk, F.col("_b.t").alias(t), F.col("_b.latest").alias("_latest"))
-        .withColumn("_prev_latest", F.lag("_latest").over(by_key))
-        .select(hk, t, "_prev_latest")
+        rows.withColumn("_above", above)
+        .withColumn("_starts", F.col("_above").isNull() | (F.col("_above.t") != F.col(t)))
+        .withColumn("_lower", F.when(~F.col("_starts") & (F.col("_above.hd") != F.col(hd)), F.col("_above.hd")))
+        .withColumns({"_m1": F.max(hd).over(batch), "_m2": F.max("_lower").over(batch)})
+        .withColumns({"_p1": before("_m1"), "_p2": before("_m2")})
+        .withColumn("_turns", F.sum(turns.cast("int")).over(so_far))
+        .withColumn("_settled", F.max(F.when(F.col("_starts") & ~turns & ~keeps, F.col("_turns"))).over(so_far))
+        .withColumn("_latest", F.when((F.col("_turns") - F.col("_settled")) % 2 == 1, F.col("_m2")).otherwise(F.col("_m1")))
+        .withColumn("_before", before("_latest"))
     )
-
-    stored = counted.join(latest, [hk, t], "inner").filter(
-        F.col("_prev_latest").isNull() | (F.col(hd) != F.col("_prev_latest"))
-    )
-    return stored.select(
-        *out_cols,
-        t,
-        RECORD_SOURCE,
-        F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    stored = latest.filter(F.col("_before").isNull() | (F.col(hd) != F.col("_before")))
+    if prior is not None:
+        stored = stored.filter(F.col(t) > F.lit(_PRIOR_TIME).cast("timestamp_ntz"))
+    return stored.select(*cols)

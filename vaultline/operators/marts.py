@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.audit import timestamp_literal
@@ -153,12 +153,24 @@ FACT_GRAIN = ("ds", "country", "currency", "status")
 def fct_orders_daily(bridge: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Daily sales fact per (ds, country, currency, status): distinct orders,
     exact GMV, distinct products and units.  Each order counts under its latest
-    status, country and currency; orders without lines are absent."""
-    return bridge.groupBy(*FACT_GRAIN).agg(
-        F.countDistinct("hk_order").alias("orders"),
-        F.sum("line_total").cast("decimal(38,4)").alias("gmv"),
-        F.countDistinct("hk_product").alias("unique_products"),
-        F.sum("qty").cast("bigint").alias("units"),
+    status, country and currency; orders without lines are absent.
+
+    One row of each order is marked and the marks are summed up, so only products
+    are left to count as distinct.  Lines that are partitioned by order are then
+    shuffled once, reduced to one row per fact row and product.
+    """
+    of_order = Window.partitionBy("hk_order", *FACT_GRAIN).orderBy("hk_product")
+    first = (F.row_number().over(of_order) == 1) & F.col("hk_order").isNotNull()
+    per_product = (
+        bridge.select(*FACT_GRAIN, "hk_product", "line_total", "qty", first.cast("int").alias("_order"))
+        .groupBy(*FACT_GRAIN, "hk_product")
+        .agg(F.sum("_order").alias("_orders"), F.sum("line_total").alias("_gmv"), F.sum("qty").alias("_units"))
+    )
+    return per_product.groupBy(*FACT_GRAIN).agg(
+        F.sum("_orders").alias("orders"),
+        F.sum("_gmv").cast("decimal(38,4)").alias("gmv"),
+        F.count("hk_product").alias("unique_products"),
+        F.sum("_units").cast("bigint").alias("units"),
         timestamp_literal(run_ts).alias("computed_at"),
     )
 

@@ -207,6 +207,21 @@ class StoredWarehouse(Warehouse):
     def sat_product_details(self) -> DataFrame:
         return self._stored("sat_product_details")
 
+    @cached_property
+    def bridge_order_lines(self) -> DataFrame:
+        return marts.bridge_order_lines(
+            self.link_order_product, self.sat_order_details, self.sat_product_details, self.stg_order_lines
+        )
+
+    @cached_property
+    def current_order_state(self) -> DataFrame:
+        return marts.current_order_state(self.hub_order, self.sat_order_details)
+
+    @cached_property
+    def fct_orders_daily(self) -> DataFrame:
+        lines = self.stg_order_lines.join(marts.latest_orders(self.sat_order_details), "hk_order", "left")
+        return marts.fct_orders_daily(lines, self.run_ts)
+
     @cached_property
     def fct_orders_daily(self) -> DataFrame:
         return marts.fct_orders_daily(self.bridge_order_lines, self.run_ts)
@@ -271,20 +286,17 @@ class VaultRuns:
         raw vault ``tables`` (and the snapshot) and return per-extract audit
         counts: table_name, load_datetime, rows_staged, rows_inserted.
 
-        The staged tables are computed once and kept (memory, spilling to
-        disk) for the duration of the backfill; the raw vault tables are
-        independent of each other, so their writes run as concurrent Spark
-        jobs and share the cluster.
+        Staged rows are not kept: the vault tables are built from the landing
+        rows, which are smaller, and counting reads their load times alone.  The
+        raw vault tables are independent of each other, so their writes run as
+        concurrent Spark jobs and share the cluster.
         """
         wh = Warehouse(self._raw_until(before), spark=self.spark)
-        staged = {name: wh.table(name).persist(StorageLevel.MEMORY_AND_DISK) for name in STAGE_SOURCE}
-        for name, df in staged.items():
-            setattr(wh, name, df)
 
         def load(table: str) -> DataFrame:
             stage_name = LOADERS[table][0]
             inserted = self.store.write_batches(wh.table(table), RAW_VAULT, table)
-            staged_counts = staged[stage_name].groupBy(LOAD_TIME).agg(F.count(F.lit(1)).alias("rows_staged"))
+            staged_counts = wh.table(stage_name).groupBy(LOAD_TIME).agg(F.count(F.lit(1)).alias("rows_staged"))
             return staged_counts.join(inserted, LOAD_TIME, "left").select(
                 F.lit(table).alias("table_name"),
                 LOAD_TIME,
@@ -292,21 +304,15 @@ class VaultRuns:
                 F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows_inserted"),
             )
 
-        try:
-            with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
-                futures = [pool.submit(load, t) for t in tables]
-                if snapshot:
-                    futures.append(pool.submit(self._backfill_snapshot, wh))
-                results = [f.result() for f in futures]
-            # The audit rows are small (tables x extracts): materialise them
-            # before the staged tables they are counted from are released.
-            out = self.spark.createDataFrame([], AUDIT_SCHEMA)
-            for audit in results:
-                out = out if audit is None else out.unionByName(audit)
-            return self.spark.createDataFrame(out.collect(), AUDIT_SCHEMA)
-        finally:
-            for df in staged.values():
-                df.unpersist()
+        with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+            futures = [pool.submit(load, t) for t in tables]
+            if snapshot:
+                futures.append(pool.submit(self._backfill_snapshot, wh))
+            results = [f.result() for f in futures]
+        out = self.spark.createDataFrame([], AUDIT_SCHEMA)
+        for audit in results:
+            out = out if audit is None else out.unionByName(audit)
+        return self.spark.createDataFrame(out.collect(), AUDIT_SCHEMA)
 
     def _backfill_snapshot(self, wh: Warehouse) -> None:
         """Store the snapshot history: closed versions by close date, and the

@@ -19,6 +19,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultline.functions.hashing import key_text
 from vaultline.operators import marts, staging
 from vaultline.operators.history import hub_history, link_history, satellite_history
 from vaultline.operators.snapshot import snapshot_history
@@ -43,6 +44,13 @@ SAT_CUSTOMER = ("hk_customer", "hd_customer_details", list(marts.CUSTOMER_PAYLOA
 SAT_ORDER = ("hk_order", "hd_order_details", list(marts.ORDER_PAYLOAD))
 SAT_PRODUCT = ("hk_product", "hd_product_details", list(marts.PRODUCT_PAYLOAD))
 
+STAGES = {
+    landing.CUSTOMERS: staging.stage_customers,
+    landing.ORDERS: staging.stage_orders,
+    landing.PRODUCTS: staging.stage_products,
+    landing.ORDER_LINES: staging.stage_order_lines,
+}
+
 
 def snapshot_customers(raw_customers: DataFrame) -> DataFrame:
     """Type-2 history of raw (uncleaned) customers, keyed by the raw id."""
@@ -91,37 +99,60 @@ class Warehouse:
         return staging.stage_order_lines(self.raw[landing.ORDER_LINES])
 
     # raw vault ---------------------------------------------------------------
+    # Tables whose names start with an underscore hold key texts in place of hash
+    # keys.  Landing rows are dealt out by those texts before anything is derived
+    # from them, which keeps shuffles small; digests are made last.
+    def _keyed(self, table: str, *key: str) -> DataFrame:
+        """The staged rows of a landing table, partitioned by the text of ``key``."""
+        return STAGES[table](self.raw[table].repartition(key_text(key)), key=key_text)
+
     @cached_property
     def hub_customer(self) -> DataFrame:
-        return hub_history(self.stg_customers, *HUB_CUSTOMER)
+        return staging.with_hash_keys(hub_history(self._keyed(landing.CUSTOMERS, "customer_id"), *HUB_CUSTOMER))
+
+    @cached_property
+    def _hub_order(self) -> DataFrame:
+        return hub_history(self._keyed(landing.ORDERS, "order_id"), *HUB_ORDER)
 
     @cached_property
     def hub_order(self) -> DataFrame:
-        return hub_history(self.stg_orders, *HUB_ORDER)
+        return staging.with_hash_keys(self._hub_order)
 
     @cached_property
     def hub_product(self) -> DataFrame:
-        return hub_history(self.stg_products, *HUB_PRODUCT)
+        return staging.with_hash_keys(hub_history(self._keyed(landing.PRODUCTS, "product_id"), *HUB_PRODUCT))
 
     @cached_property
     def link_order_customer(self) -> DataFrame:
-        return link_history(self.stg_orders, *LINK_ORDER_CUSTOMER)
+        return staging.with_hash_keys(link_history(self._keyed(landing.ORDERS, "order_id", "customer_id"), *LINK_ORDER_CUSTOMER))
+
+    @cached_property
+    def _link_order_product(self) -> DataFrame:
+        return link_history(self._keyed(landing.ORDER_LINES, "order_id", "product_id"), *LINK_ORDER_PRODUCT)
 
     @cached_property
     def link_order_product(self) -> DataFrame:
-        return link_history(self.stg_order_lines, *LINK_ORDER_PRODUCT)
+        return staging.with_hash_keys(self._link_order_product)
 
     @cached_property
     def sat_customer_details(self) -> DataFrame:
-        return satellite_history(self.stg_customers, *SAT_CUSTOMER)
+        return staging.with_hash_keys(satellite_history(self._keyed(landing.CUSTOMERS, "customer_id"), *SAT_CUSTOMER))
+
+    @cached_property
+    def _sat_order_details(self) -> DataFrame:
+        return satellite_history(self._keyed(landing.ORDERS, "order_id"), *SAT_ORDER)
 
     @cached_property
     def sat_order_details(self) -> DataFrame:
-        return satellite_history(self.stg_orders, *SAT_ORDER)
+        return staging.with_hash_keys(self._sat_order_details)
+
+    @cached_property
+    def _sat_product_details(self) -> DataFrame:
+        return satellite_history(self._keyed(landing.PRODUCTS, "product_id"), *SAT_PRODUCT)
 
     @cached_property
     def sat_product_details(self) -> DataFrame:
-        return satellite_history(self.stg_products, *SAT_PRODUCT)
+        return staging.with_hash_keys(self._sat_product_details)
 
     @cached_property
     def snapshot_customers(self) -> DataFrame:
@@ -134,8 +165,9 @@ class Warehouse:
 
     @cached_property
     def bridge_order_lines(self) -> DataFrame:
-        return marts.bridge_order_lines(
-            self.link_order_product, self.sat_order_details, self.sat_product_details, self.stg_order_lines
+        lines = self._keyed(landing.ORDER_LINES, "order_id", "product_id")
+        return staging.with_hash_keys(
+            marts.bridge_order_lines(self._link_order_product, self._sat_order_details, self._sat_product_details, lines)
         )
 
     @cached_property
@@ -148,13 +180,15 @@ class Warehouse:
 
     @cached_property
     def current_order_state(self) -> DataFrame:
-        return marts.current_order_state(self.hub_order, self.sat_order_details)
+        return staging.with_hash_keys(marts.current_order_state(self._hub_order, self._sat_order_details))
 
     @cached_property
     def fct_orders_daily(self) -> DataFrame:
         # Every link here comes from a line, so the lines alone give the bridge's
         # rows, without the joins to links and products that the fact has no use for.
-        lines = self.stg_order_lines.join(marts.latest_orders(self.sat_order_details), "hk_order", "left")
+        lines = self._keyed(landing.ORDER_LINES, "order_id").join(
+            marts.latest_orders(self._sat_order_details), "hk_order", "left"
+        )
         return marts.fct_orders_daily(lines, self.run_ts)
 
     @cached_property
