@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from vaultline.operators.staging import with_hash_keys
+from vaultline.plans.storage import WarehouseStore
 from vaultline.plans.warehouse import Warehouse
 
 
@@ -33,3 +34,16 @@ def test_key_texts_become_the_staged_hash_keys(spark, odd_dir):
     texts = wh._keyed("landing_order_lines", "order_id")
     made, want = with_hash_keys(texts).select(keys), wh.stg_order_lines.select(keys)
     assert made.exceptAll(want).isEmpty() and want.exceptAll(made).isEmpty()
+
+
+def test_loads_digest_keys_after_dealing_rows_out(spark, odd_dir, tmp_path):
+    wh, store, seen = Warehouse.from_landing(spark, odd_dir), WarehouseStore(spark, str(tmp_path)), []
+
+    def finish(rows):
+        seen.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return with_hash_keys(rows)
+
+    store.write_batches(wh.with_key_texts("hub_order"), "raw_vault", "hub_order", finish=finish)
+    assert "RepartitionByExpression" in seen[0] and "md5(" not in seen[0]
+    stored = store.read_history("raw_vault", "hub_order", wh.hub_order.schema)
+    assert stored.exceptAll(wh.hub_order).isEmpty() and wh.hub_order.exceptAll(stored).isEmpty()

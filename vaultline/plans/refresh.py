@@ -295,7 +295,7 @@ class VaultRuns:
 
         def load(table: str) -> DataFrame:
             stage_name = LOADERS[table][0]
-            inserted = self.store.write_batches(wh.table(table), RAW_VAULT, table)
+            inserted = self.store.write_batches(wh.with_key_texts(table), RAW_VAULT, table, finish=staging.with_hash_keys)
             staged_counts = wh.table(stage_name).groupBy(LOAD_TIME).agg(F.count(F.lit(1)).alias("rows_staged"))
             return staged_counts.join(inserted, LOAD_TIME, "left").select(
                 F.lit(table).alias("table_name"),

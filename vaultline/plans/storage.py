@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -190,12 +190,23 @@ class WarehouseStore:
         observed.write.mode("overwrite").parquet(self.partition_path(layer, name, batch))
         return int(obs.get["rows"])
 
-    def write_batches(self, df: DataFrame, layer: str, name: str, ts_col: str = LOAD_TIME) -> DataFrame:
+    def write_batches(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        ts_col: str = LOAD_TIME,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """Write rows of many batches at once, each into its batch partition
         (replacing those partitions only), and return (ts_col, rows) counts.
 
         The rows are persisted once so that writing and counting read the
         same computed rows; the counts are a small aggregate of them.
+
+        ``finish`` makes the rows to store out of those of ``df``, one for one, after
+        they were dealt out to tasks.  Digests are best made there, as they take much
+        more room in a shuffle than the texts they come from.
         """
         parted = df.withColumn(PARTITION, _batch_column(ts_col))
         parted = parted.persist(StorageLevel.MEMORY_AND_DISK)
@@ -205,7 +216,8 @@ class WarehouseStore:
             # many tasks instead of landing in one.  A table that does not
             # exist yet is written in one go; otherwise only the partitions of
             # the batches present are replaced.
-            writer = parted.repartitionByRange(F.col(PARTITION), F.col(df.columns[0])).write.mode("overwrite")
+            dealt = parted.repartitionByRange(F.col(PARTITION), F.col(df.columns[0]))
+            writer = (finish(dealt) if finish else dealt).write.mode("overwrite")
             if self.exists(layer, name):
                 writer = writer.option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(PARTITION).parquet(self.table_path(layer, name))

@@ -106,9 +106,18 @@ class Warehouse:
         """The staged rows of a landing table, partitioned by the text of ``key``."""
         return STAGES[table](self.raw[table].repartition(key_text(key)), key=key_text)
 
+    def with_key_texts(self, name: str) -> DataFrame:
+        """A table of the raw vault, the bridge or the order state with key texts in
+        its ``hk_`` columns, for work that shuffles its rows further."""
+        return getattr(self, f"_{name}")
+
+    @cached_property
+    def _hub_customer(self) -> DataFrame:
+        return hub_history(self._keyed(landing.CUSTOMERS, "customer_id"), *HUB_CUSTOMER)
+
     @cached_property
     def hub_customer(self) -> DataFrame:
-        return staging.with_hash_keys(hub_history(self._keyed(landing.CUSTOMERS, "customer_id"), *HUB_CUSTOMER))
+        return staging.with_hash_keys(self._hub_customer)
 
     @cached_property
     def _hub_order(self) -> DataFrame:
@@ -118,13 +127,21 @@ class Warehouse:
     def hub_order(self) -> DataFrame:
         return staging.with_hash_keys(self._hub_order)
 
+    @cached_property
+    def _hub_product(self) -> DataFrame:
+        return hub_history(self._keyed(landing.PRODUCTS, "product_id"), *HUB_PRODUCT)
+
     @cached_property
     def hub_product(self) -> DataFrame:
-        return staging.with_hash_keys(hub_history(self._keyed(landing.PRODUCTS, "product_id"), *HUB_PRODUCT))
+        return staging.with_hash_keys(self._hub_product)
+
+    @cached_property
+    def _link_order_customer(self) -> DataFrame:
+        return link_history(self._keyed(landing.ORDERS, "order_id", "customer_id"), *LINK_ORDER_CUSTOMER)
 
     @cached_property
     def link_order_customer(self) -> DataFrame:
-        return staging.with_hash_keys(link_history(self._keyed(landing.ORDERS, "order_id", "customer_id"), *LINK_ORDER_CUSTOMER))
+        return staging.with_hash_keys(self._link_order_customer)
 
     @cached_property
     def _link_order_product(self) -> DataFrame:
@@ -134,9 +151,13 @@ class Warehouse:
     def link_order_product(self) -> DataFrame:
         return staging.with_hash_keys(self._link_order_product)
 
+    @cached_property
+    def _sat_customer_details(self) -> DataFrame:
+        return satellite_history(self._keyed(landing.CUSTOMERS, "customer_id"), *SAT_CUSTOMER)
+
     @cached_property
     def sat_customer_details(self) -> DataFrame:
-        return staging.with_hash_keys(satellite_history(self._keyed(landing.CUSTOMERS, "customer_id"), *SAT_CUSTOMER))
+        return staging.with_hash_keys(self._sat_customer_details)
 
     @cached_property
     def _sat_order_details(self) -> DataFrame:
@@ -164,12 +185,16 @@ class Warehouse:
         return marts.pit_customer(self.hub_customer, self.sat_customer_details, self.run_ts)
 
     @cached_property
-    def bridge_order_lines(self) -> DataFrame:
+    def _bridge_order_lines(self) -> DataFrame:
         lines = self._keyed(landing.ORDER_LINES, "order_id", "product_id")
-        return staging.with_hash_keys(
-            marts.bridge_order_lines(self._link_order_product, self._sat_order_details, self._sat_product_details, lines)
+        return marts.bridge_order_lines(
+            self._link_order_product, self._sat_order_details, self._sat_product_details, lines
         )
 
+    @cached_property
+    def bridge_order_lines(self) -> DataFrame:
+        return staging.with_hash_keys(self._bridge_order_lines)
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         return marts.dim_customers(self.pit_customer)
@@ -178,9 +203,13 @@ class Warehouse:
     def dim_products(self) -> DataFrame:
         return marts.dim_products(self.hub_product, self.sat_product_details)
 
+    @cached_property
+    def _current_order_state(self) -> DataFrame:
+        return marts.current_order_state(self._hub_order, self._sat_order_details)
+
     @cached_property
     def current_order_state(self) -> DataFrame:
-        return staging.with_hash_keys(marts.current_order_state(self._hub_order, self._sat_order_details))
+        return staging.with_hash_keys(self._current_order_state)
 
     @cached_property
     def fct_orders_daily(self) -> DataFrame:
