@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from vaultline.jobs import reports
 from vaultline.operators.staging import with_hash_keys
 from vaultline.plans.storage import WarehouseStore
 from vaultline.plans.warehouse import Warehouse
@@ -47,3 +48,15 @@ def test_loads_digest_keys_after_dealing_rows_out(spark, odd_dir, tmp_path):
     assert "RepartitionByExpression" in seen[0] and "md5(" not in seen[0]
     stored = store.read_history("raw_vault", "hub_order", wh.hub_order.schema)
     assert stored.exceptAll(wh.hub_order).isEmpty() and wh.hub_order.exceptAll(stored).isEmpty()
+
+
+# Jobs that shuffle rows by order after the warehouse's tables are built.
+JOBS_BY_TEXT = [
+    reports.customer_order_summary,
+]
+
+
+@pytest.mark.parametrize("job", JOBS_BY_TEXT)
+def test_orders_are_shuffled_by_key_text(spark, odd_dir, job):
+    plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "md5(cast(hk_order" not in plan.partition("Exchange")[2]

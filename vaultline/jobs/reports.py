@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultline.operators import analyses, behaviour, marts
 from vaultline.plans.storage import WarehouseStore
@@ -22,6 +23,12 @@ def _wh(spark: SparkSession, landing_dir: str) -> Warehouse:
     return Warehouse.from_landing(spark, landing_dir)
 
 
+def _order_customers(wh: Warehouse) -> DataFrame:
+    """The order-customer link with orders by key text, to join lines that are so
+    too.  Customers keep their hash keys, which decide between links of one load."""
+    return wh.with_key_texts("link_order_customer").withColumn("hk_customer", F.md5("hk_customer"))
+
+
 def _stored(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
     """Write a table to a new warehouse folder and return the stored table."""
     return WarehouseStore(spark, new_work_dir(spark, name)).replace_table(df, layer, name)
@@ -108,7 +115,7 @@ def gmv_by_customer_tier(spark: SparkSession, landing_dir: str) -> DataFrame:
 def customer_order_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Orders, GMV, units and first/last order date per customer and currency."""
     wh = _wh(spark, landing_dir)
-    return analyses.customer_order_summary(wh.bridge_order_lines, wh.link_order_customer)
+    return analyses.customer_order_summary(wh.with_key_texts("bridge_order_lines"), _order_customers(wh))
 
 
 def product_sales_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
