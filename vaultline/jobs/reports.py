@@ -109,7 +109,7 @@ def category_monthly_trends(spark: SparkSession, landing_dir: str) -> DataFrame:
 def gmv_by_customer_tier(spark: SparkSession, landing_dir: str) -> DataFrame:
     """GMV and orders per current customer tier and currency."""
     wh = _wh(spark, landing_dir)
-    return analyses.gmv_by_customer_tier(wh.bridge_order_lines, wh.link_order_customer, wh.dim_customers)
+    return analyses.gmv_by_customer_tier(wh.with_key_texts("bridge_order_lines"), _order_customers(wh), wh.dim_customers)
 
 
 def customer_order_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
