@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.operators import analyses, behaviour, marts
+from vaultline.operators.staging import with_hash_keys
 from vaultline.plans.storage import WarehouseStore
 from vaultline.plans.warehouse import Warehouse
 from vaultline.session import new_work_dir
@@ -121,7 +122,8 @@ def customer_order_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
 def product_sales_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Orders, lines and units per product of the dimension."""
     wh = _wh(spark, landing_dir)
-    return analyses.product_sales_summary(wh.dim_products, wh.bridge_order_lines)
+    products = marts.dim_products(wh.with_key_texts("hub_product"), wh.with_key_texts("sat_product_details"))
+    return with_hash_keys(analyses.product_sales_summary(products, wh.with_key_texts("bridge_order_lines")))
 
 
 def gmv_last_30_days(spark: SparkSession, landing_dir: str) -> DataFrame:
