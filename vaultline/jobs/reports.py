@@ -210,7 +210,8 @@ def order_status_transitions(spark: SparkSession, landing_dir: str) -> DataFrame
 def orders_without_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Orders with no line, hence missing from the fact."""
     wh = _wh(spark, landing_dir)
-    return analyses.orders_without_lines(wh.current_order_state, wh.link_order_product)
+    orders, links = wh.with_key_texts("current_order_state"), wh.with_key_texts("link_order_product")
+    return with_hash_keys(analyses.orders_without_lines(orders, links))
 
 
 def customers_as_of(spark: SparkSession, landing_dir: str) -> DataFrame:
