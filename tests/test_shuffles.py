@@ -52,6 +52,7 @@ def test_loads_digest_keys_after_dealing_rows_out(spark, odd_dir, tmp_path):
 
 # Jobs that shuffle rows by order after the warehouse's tables are built.
 JOBS_BY_TEXT = [
+    reports.order_status_transitions,
     reports.orders_without_lines,
     reports.product_sales_summary,
     reports.gmv_by_customer_tier,

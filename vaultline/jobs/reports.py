@@ -204,7 +204,7 @@ def approx_active_customers_monthly(spark: SparkSession, landing_dir: str) -> Da
 
 def order_status_transitions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Counts of status moves between consecutive order satellite rows."""
-    return analyses.order_status_transitions(_wh(spark, landing_dir).sat_order_details)
+    return analyses.order_status_transitions(_wh(spark, landing_dir).with_key_texts("sat_order_details"))
 
 
 def orders_without_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
