@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from vaultline.functions.hashing import key_text
 from vaultline.jobs import reports
+from vaultline.operators import order_items
 from vaultline.operators.staging import with_hash_keys
 from vaultline.plans.storage import WarehouseStore
 from vaultline.plans.warehouse import Warehouse
+from vaultline.sources import landing
 
 
 def shuffles(df) -> int:
@@ -64,3 +67,12 @@ JOBS_BY_TEXT = [
 def test_orders_are_shuffled_by_key_text(spark, odd_dir, job):
     plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert "md5(cast(hk_order" not in plan.partition("Exchange")[2]
+
+
+def test_bridge_per_line_takes_key_texts(spark, odd_dir):
+    wh = Warehouse.from_landing(spark, odd_dir)
+    history = order_items.line_history(landing.read_landing(spark, odd_dir, landing.ORDER_ITEMS))
+    texts = (wh.with_key_texts(name) for name in ("sat_order_details", "sat_product_details"))
+    made = with_hash_keys(order_items.bridge_per_line(history, *texts, key=key_text))
+    want = order_items.bridge_per_line(history, wh.sat_order_details, wh.sat_product_details)
+    assert made.exceptAll(want).isEmpty() and want.exceptAll(made).isEmpty()

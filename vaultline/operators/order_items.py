@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultline.functions.hashing import hash_key
 from vaultline.operators import marts, staging
 
 LINE_COLUMNS = ("order_id", "product_id", "qty", "unit_price")
@@ -27,14 +30,17 @@ def line_history(items: DataFrame) -> DataFrame:
     )
 
 
-def bridge_per_line(history: DataFrame, sat_order: DataFrame, sat_product: DataFrame) -> DataFrame:
+def bridge_per_line(
+    history: DataFrame, sat_order: DataFrame, sat_product: DataFrame, key: Callable[..., Column] = hash_key
+) -> DataFrame:
     """One row per line of :func:`line_history`: its latest state, the latest
-    attributes of its order and product, and how often it changed."""
+    attributes of its order and product, and how often it changed.  ``key`` makes
+    the ``hk_`` columns, as it did those of the satellites."""
     latest = history.groupBy("line_id").agg(
         F.max_by(F.struct(*LINE_COLUMNS, "extract_date"), "extract_date").alias("_state"),
         (F.count(F.lit(1)) - 1).alias("changes"),
     )
-    staged = staging.stage_order_lines(latest.select("_state.*", "line_id", "changes"), "line_id", "changes")
+    staged = staging.stage_order_lines(latest.select("_state.*", "line_id", "changes"), "line_id", "changes", key=key)
     return (
         staged.join(marts.latest_orders(sat_order), "hk_order", "left")
         .join(marts.latest_products(sat_product), "hk_product", "left")
