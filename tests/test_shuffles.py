@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from vaultline.functions.hashing import key_text
+from vaultline.jobs import order_items as item_jobs
 from vaultline.jobs import reports
 from vaultline.operators import order_items
 from vaultline.operators.staging import with_hash_keys
@@ -55,6 +56,7 @@ def test_loads_digest_keys_after_dealing_rows_out(spark, odd_dir, tmp_path):
 
 # Jobs that shuffle rows by order after the warehouse's tables are built.
 JOBS_BY_TEXT = [
+    item_jobs.restate_sales_at_month_close,
     reports.order_status_transitions,
     reports.orders_without_lines,
     reports.product_sales_summary,
