@@ -7,7 +7,7 @@ import pytest
 from vaultline.functions.hashing import key_text
 from vaultline.jobs import order_items as item_jobs
 from vaultline.jobs import reports
-from vaultline.operators import order_items
+from vaultline.operators import behaviour, order_items
 from vaultline.operators.staging import with_hash_keys
 from vaultline.plans.storage import WarehouseStore
 from vaultline.plans.warehouse import Warehouse
@@ -78,3 +78,20 @@ def test_bridge_per_line_takes_key_texts(spark, odd_dir):
     made = with_hash_keys(order_items.bridge_per_line(history, *texts, key=key_text))
     want = order_items.bridge_per_line(history, wh.sat_order_details, wh.sat_product_details)
     assert made.exceptAll(want).isEmpty() and want.exceptAll(made).isEmpty()
+
+
+# Jobs whose result rows alone need hash keys, and a key they count by its text.
+@pytest.mark.parametrize(
+    ("job", "counted"),
+    [(reports.products_bought_together, "hk_order")],
+)
+def test_counted_keys_are_not_digested(spark, odd_dir, job, counted):
+    plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert f"md5(cast({counted}" not in plan
+
+
+def test_products_bought_together_take_key_texts(spark, odd_dir):
+    wh = Warehouse.from_landing(spark, odd_dir)
+    made = behaviour.bought_together(wh.with_key_texts("link_order_product"), key=key_text)
+    want = behaviour.bought_together(wh.link_order_product)
+    assert made.exceptAll(want).isEmpty() and want.exceptAll(made).isEmpty()

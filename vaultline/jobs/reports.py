@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.functions.hashing import key_text
 from vaultline.operators import analyses, behaviour, marts
 from vaultline.operators.staging import with_hash_keys
 from vaultline.plans.storage import WarehouseStore
@@ -242,4 +243,5 @@ def customer_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFram
 
 def products_bought_together(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ten products most often bought in the same orders as each product."""
-    return behaviour.bought_together(_wh(spark, landing_dir).link_order_product)
+    links = _wh(spark, landing_dir).with_key_texts("link_order_product")
+    return behaviour.bought_together(links, key=key_text)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.functions.hashing import hash_key
+from vaultline.functions.hashing import hash_key, key_text
 from vaultline.operators.history import LOAD_TIME
 
 
-def _known(*hash_columns: str) -> Column:
-    """Whether none of the hash keys stands for a missing id."""
-    missing = hash_key(F.lit(None))
+def _known(*hash_columns: str, key: Callable[..., Column] = hash_key) -> Column:
+    """Whether none of the keys, as ``key`` makes them, stands for a missing id."""
+    missing = key(F.lit(None))
     known = F.lit(True)
     for name in hash_columns:
         known &= F.col(name) != missing
@@ -51,14 +53,26 @@ def cohort_retention(orders: DataFrame, link_order_customer: DataFrame) -> DataF
     )
 
 
-def bought_together(link_order_product: DataFrame, partners: int = 10) -> DataFrame:
+def bought_together(
+    link_order_product: DataFrame, partners: int = 10, key: Callable[..., Column] = hash_key
+) -> DataFrame:
     """The products most often in the same orders as each product, best first.
 
     ``lift`` compares that with chance: 1 means no more often than two unrelated
     products would meet.  Each pair is counted once, from its smaller key, and
     mirrored after the count.
+
+    Given ``key_text``, the links hold the keys' texts.  Pairs are then shuffled by
+    these, and the hash keys that rank equal counts are made where pairs are ranked.
     """
-    baskets = link_order_product.filter(_known("hk_order", "hk_product")).select("hk_order", "hk_product").distinct()
+    digest = F.md5 if key is key_text else F.col
+    # Dealt out by order once, for the distinct links and for their join.
+    baskets = (
+        link_order_product.filter(_known("hk_order", "hk_product", key=key))
+        .select("hk_order", "hk_product")
+        .repartition("hk_order")
+        .distinct()
+    )
     sizes = baskets.groupBy("hk_product").agg(F.count(F.lit(1)).alias("product_orders"))
     total = baskets.agg(F.count_distinct("hk_order").alias("all_orders"))
     other = baskets.withColumnRenamed("hk_product", "partner_hk_product")
@@ -74,10 +88,12 @@ def bought_together(link_order_product: DataFrame, partners: int = 10) -> DataFr
             F.struct(F.col("partner_hk_product").alias("hk_product"), F.col("hk_product").alias("partner_hk_product")),
         )
     )
-    best = Window.partitionBy("hk_product").orderBy(F.desc("orders_together"), "partner_hk_product")
+    best = Window.partitionBy("hk_product").orderBy(F.desc("orders_together"), "_partner")
     ranked = (
         pairs.select(both.alias("pair"), "orders_together")
         .select("pair.*", "orders_together")
+        .repartition("hk_product")
+        .withColumn("_partner", digest("partner_hk_product"))
         .withColumn("rank", F.row_number().over(best))
         .filter(F.col("rank") <= partners)
     )
@@ -90,5 +106,12 @@ def bought_together(link_order_product: DataFrame, partners: int = 10) -> DataFr
         ranked.join(sizes, "hk_product")
         .join(partner_sizes, "partner_hk_product")
         .crossJoin(F.broadcast(total))
-        .select("hk_product", "rank", "partner_hk_product", "orders_together", "product_orders", lift.alias("lift"))
+        .select(
+            digest("hk_product").alias("hk_product"),
+            "rank",
+            F.col("_partner").alias("partner_hk_product"),
+            "orders_together",
+            "product_orders",
+            lift.alias("lift"),
+        )
     )
