@@ -6,7 +6,7 @@ import pytest
 
 from vaultline.functions.hashing import key_text
 from vaultline.jobs import order_items as item_jobs
-from vaultline.jobs import reports
+from vaultline.jobs import checks, reports
 from vaultline.operators import behaviour, order_items
 from vaultline.operators.staging import with_hash_keys
 from vaultline.plans.storage import WarehouseStore
@@ -83,7 +83,7 @@ def test_bridge_per_line_takes_key_texts(spark, odd_dir):
 # Jobs whose result rows alone need hash keys, and a key they count by its text.
 @pytest.mark.parametrize(
     ("job", "counted"),
-    [(reports.products_bought_together, "hk_order")],
+    [(reports.products_bought_together, "hk_order"), (checks.check_unique, "hk_link_order_product")],
 )
 def test_counted_keys_are_not_digested(spark, odd_dir, job, counted):
     plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
@@ -95,3 +95,8 @@ def test_products_bought_together_take_key_texts(spark, odd_dir):
     made = behaviour.bought_together(wh.with_key_texts("link_order_product"), key=key_text)
     want = behaviour.bought_together(wh.link_order_product)
     assert made.exceptAll(want).isEmpty() and want.exceptAll(made).isEmpty()
+
+
+def test_repeated_keys_are_reported_by_hash_key(spark, odd_dir):
+    made, want = checks.check_unique(spark, odd_dir), checks.repeated_keys(Warehouse.from_landing(spark, odd_dir))
+    assert made.exceptAll(want).isEmpty() and want.exceptAll(made).isEmpty()
