@@ -54,6 +54,15 @@ def test_loads_digest_keys_after_dealing_rows_out(spark, odd_dir, tmp_path):
     assert stored.exceptAll(wh.hub_order).isEmpty() and wh.hub_order.exceptAll(stored).isEmpty()
 
 
+def test_shared_tables_are_stored_with_key_texts(spark, odd_dir):
+    names = ("hub_order", "sat_order_details")
+    plain, kept = Warehouse.from_landing(spark, odd_dir), Warehouse.from_landing(spark, odd_dir).checkpoint(names)
+    for name in names:
+        assert not any("landing_" in path for path in kept.with_key_texts(name).inputFiles())
+        made, want = kept.table(name), plain.table(name)
+        assert made.exceptAll(want).isEmpty() and want.exceptAll(made).isEmpty()
+
+
 # Jobs that shuffle rows by order after the warehouse's tables are built.
 JOBS_BY_TEXT = [
     item_jobs.restate_sales_at_month_close,
