@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from vaultline.functions.hashing import key_text
@@ -9,6 +10,7 @@ from vaultline.jobs import order_items as item_jobs
 from vaultline.jobs import checks, reports
 from vaultline.operators import behaviour, order_items
 from vaultline.operators.staging import with_hash_keys
+from vaultline.plans.refresh import VaultRuns
 from vaultline.plans.storage import WarehouseStore
 from vaultline.plans.warehouse import Warehouse
 from vaultline.sources import landing
@@ -63,6 +65,18 @@ def test_shared_tables_are_stored_with_key_texts(spark, odd_dir):
         assert made.exceptAll(want).isEmpty() and want.exceptAll(made).isEmpty()
 
 
+def test_stored_bridge_is_joined_by_the_bytes_of_hashes(spark, odd_dir, tmp_path):
+    runs = VaultRuns(spark, WarehouseStore(spark, str(tmp_path)), landing.read_all_landing(spark, odd_dir))
+    tables = ("link_order_product", "sat_order_details", "sat_product_details")
+    runs.backfill(tables=tables, snapshot=False)
+    made, want = runs.stored_warehouse().bridge_order_lines, Warehouse.from_landing(spark, odd_dir).bridge_order_lines
+    assert "unhex(hk_order" in made._jdf.queryExecution().optimizedPlan().toString()
+    assert made.exceptAll(want).isEmpty() and want.exceptAll(made).isEmpty()
+    files = [path for path in (tmp_path / "raw_vault").rglob("*.parquet")]
+    codecs = {pq.ParquetFile(path).metadata.row_group(0).column(0).compression for path in files[:5]}
+    assert codecs == {"ZSTD"}
+
+
 # Jobs that shuffle rows by order after the warehouse's tables are built.
 JOBS_BY_TEXT = [
     item_jobs.restate_sales_at_month_close,
